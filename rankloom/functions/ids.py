@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship this module's helpers to Python workers by value, so executors need
 # no installed copy of the package.
@@ -38,7 +39,7 @@ def _fold_one(value: str) -> str:
     return folded
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fold_batch(ids: pd.Series) -> pd.Series:
     return ids.map(_fold_one)
 

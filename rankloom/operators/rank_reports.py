@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from rankloom.functions.ids import url_host
 from rankloom.operators.ordering import global_positions, top_k, top_per_group
 
-BY_RANK = [F.col("rank").desc(), F.col("node").asc()]
+
+
+def by_rank() -> list:
+    """Highest rank first, ties by ascending node bytes."""
+    return [F.col("rank").desc(), F.col("node").asc()]
 
 
 def top_ranked(ranks: DataFrame, n: int = 100) -> DataFrame:
     """``position, node, rank`` of the ``n`` highest ranks, ties by node bytes."""
-    return top_k(ranks, BY_RANK, n).select("position", "node", "rank")
+    return top_k(ranks, by_rank(), n).select("position", "node", "rank")
 
 
 def rank_by_degree_band(ranks: DataFrame, in_degrees: DataFrame) -> DataFrame:
@@ -45,13 +49,13 @@ def top_ranked_per_host(ranks: DataFrame, k: int = 3) -> DataFrame:
     hosted = ranks.select("node", "rank", url_host(F.col("node")).alias("host")).filter(
         F.col("host").isNotNull()
     )
-    return top_per_group(hosted, ["host"], BY_RANK, k).select("host", "position", "node", "rank")
+    return top_per_group(hosted, ["host"], by_rank(), k).select("host", "position", "node", "rank")
 
 
 def rank_percentiles(ranks: DataFrame) -> DataFrame:
     """``node, rank, position, percentile`` with position 1 for the highest rank."""
     count = ranks.count()
-    placed = global_positions(ranks.select("node", "rank"), BY_RANK)
+    placed = global_positions(ranks.select("node", "rank"), by_rank())
     pct = (
         F.lit(0.0)
         if count <= 1

@@ -32,10 +32,11 @@ def rank_mass_by_iteration(
         targets = graph.links.select(F.col("dst").alias("src")).distinct()
         parts = []
         for k, x, y in graph.iterate(iterations):
-            flagged = y.join(graph.sources, y["node"] == graph.sources["src"], "left")
+            senders = graph.sources.select(F.col("src").alias("node"), F.lit(True).alias("sends"))
+            flagged = y.join(senders, "node", "left")
             ymass = flagged.agg(
                 F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_rank"),
-                F.coalesce(F.sum(F.when(graph.sources["src"].isNull(), F.col("rank"))), F.lit(0.0)).alias(
+                F.coalesce(F.sum(F.when(F.col("sends").isNull(), F.col("rank"))), F.lit(0.0)).alias(
                     "dangling_rank"
                 ),
             )
@@ -144,8 +145,9 @@ def top_contributors(
         best = top_k(last_y, [F.col("rank").desc(), F.col("node").asc()], targets).select(
             F.col("node").alias("dst"), F.col("rank").alias("node_rank")
         )
-        into = graph.links.join(F.broadcast(best), "dst").groupBy("src", "dst", "node_rank").agg(
-            F.sum("mult").alias("copies")
+        # Links hold one row per distinct (src, dst) with its number of copies.
+        into = graph.links.join(F.broadcast(best), "dst").select(
+            "src", "dst", "node_rank", F.col("mult").alias("copies")
         )
         shares = into.join(last_x, "src").select(
             F.col("dst").alias("node"),

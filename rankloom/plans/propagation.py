@@ -140,10 +140,11 @@ class LinkGraph:
 
     def _carry(self, y: DataFrame) -> DataFrame:
         """``x_k``: the new rank of every source that received one, else its seed."""
-        return self.sources.join(y, self.sources["src"] == y["node"], "left").select(
-            self.sources["src"],
-            self.sources["out_degree"],
-            F.coalesce(y["rank"], F.lit(self.seed_value)).alias("rank"),
+        received = y.select(F.col("node").alias("src"), F.col("rank").alias("received"))
+        return self.sources.join(received, "src", "left").select(
+            "src",
+            "out_degree",
+            F.coalesce(F.col("received"), F.lit(self.seed_value)).alias("rank"),
         )
 
     def _propagate(self, x: DataFrame) -> DataFrame:
@@ -164,9 +165,8 @@ class LinkGraph:
 
     def step(self, ranks: DataFrame) -> DataFrame:
         """One propagation from any rank vector ``node, rank``; nodes without out-links send nothing."""
-        x = ranks.join(self.sources, ranks["node"] == self.sources["src"]).select(
-            self.sources["src"], self.sources["out_degree"], ranks["rank"]
-        )
+        given = ranks.select(F.col("node").alias("src"), F.col("rank").alias("given"))
+        x = self.sources.join(given, "src").select("src", "out_degree", F.col("given").alias("rank"))
         return self._propagate(x)
 
     def iterate(self, iterations: int) -> Iterator[tuple[int, DataFrame, DataFrame]]:
