@@ -35,17 +35,23 @@ def tokens(text: Column | str) -> Column:
 
 
 def first_two_tokens(text: Column | str) -> tuple[Column, Column, Column]:
-    """``(first, second, count)`` where count is the token count capped at 3.
+    """``(first, second, count)`` of a line; ``second`` is null below two tokens.
 
-    Splits at most twice, so a long line costs no more than its first two
-    fields; ``second`` is null when the line has fewer than two tokens.
+    All three read one token array, which common-subexpression elimination
+    computes once per row.
     """
-    trimmed = strip_ws(text)
-    parts = F.split(trimmed, _WS_CLASS + "+", 3)
-    count = F.when(trimmed == "", F.lit(0)).otherwise(F.size(parts))
-    first = F.when(count >= 1, F.get(parts, 0))
-    second = F.when(count >= 2, F.get(parts, 1))
-    return first, second, count
+    toks = tokens(text)
+    return F.get(toks, 0), F.get(toks, 1), F.size(toks)
+
+
+def has_two_tokens(text: Column | str) -> Column:
+    """True when the line holds at least two tokens (a regex search, no split)."""
+    return _col(text).rlike(r"[^ \t\n\x0B\f\r]+[ \t\n\x0B\f\r]+[^ \t\n\x0B\f\r]")
+
+
+def has_token(text: Column | str) -> Column:
+    """True when the line is not blank."""
+    return _col(text).rlike(r"[^ \t\n\x0B\f\r]")
 
 
 def parse_rank(token: Column) -> Column:

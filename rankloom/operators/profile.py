@@ -181,12 +181,11 @@ def lookalike_ids(edges: DataFrame) -> DataFrame:
     """
     from rankloom.operators.graph import node_ids
 
-    folded = node_ids(edges).select("node", fold_id(F.col("node")).alias("folded"))
-    groups = folded.groupBy("folded").agg(
-        F.count("*").alias("members"), F.sort_array(F.collect_list("node")).alias("ids")
-    ).filter(F.col("members") >= 2)
-    members = folded.join(groups.select("folded"), "folded").persist()
-    pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("n"))
+    folded = node_ids(edges).select("node", fold_id(F.col("node")).alias("folded")).persist()
+    shared = folded.groupBy("folded").agg(F.count("*").alias("members")).filter(F.col("members") >= 2)
+    members = folded.join(shared.select("folded"), "folded").persist()
+    groups = members.groupBy("folded").agg(F.sort_array(F.collect_list("node")).alias("ids"))
+    pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("n")).persist()
     by_src = pairs.join(members.withColumnRenamed("node", "src"), "src").select(
         "folded", "dst", "n"
     )

@@ -71,11 +71,11 @@ def degree_rank_correlation(ranks: DataFrame, in_degrees: DataFrame) -> DataFram
     )
     agg = joined.agg(
         F.count("*").alias("nodes"),
-        F.corr("deg", "rank").alias("r"),
+        F.covar_pop("deg", "rank").alias("cov"),
         F.stddev_pop("deg").alias("sd_deg"),
         F.stddev_pop("rank").alias("sd_rank"),
-    )
-    valid = (F.col("nodes") >= 2) & (F.col("sd_deg") > 0) & (F.col("sd_rank") > 0) & ~F.isnan("r")
+    ).withColumn("r", F.try_divide(F.col("cov"), F.col("sd_deg") * F.col("sd_rank")))
+    valid = (F.col("nodes") >= 2) & (F.col("sd_deg") > 0) & (F.col("sd_rank") > 0) & F.col("r").isNotNull()
     return agg.select(
         F.col("nodes").cast("long").alias("nodes"),
         F.when(valid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r")))).alias("pearson"),

@@ -1,8 +1,8 @@
 """Approximate summaries that stay cheap on very large graphs.
 
-HyperLogLog++ (``approx_count_distinct``) and Greenwald-Khanna style
-percentiles (``percentile_approx``) both aggregate partially on every task,
-so only small sketches cross the network.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) and quantiles
+use ``percentile_approx``; both aggregate partially on every task, so only
+small fixed-size sketches cross the network.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation for HyperLogLog++: 0.5% keeps a 2% error at four sigma.
-DISTINCT_RSD = 0.005
+# HLL sketch size 2^16 buckets: relative standard error about 0.4%, so a 2% bound is five sigma.
+HLL_LG_K = 16
 # Rank accuracy of percentile_approx: errors stay within 1/ACCURACY of the count.
 QUANTILE_ACCURACY = 20_000
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
@@ -19,10 +19,12 @@ QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 def approx_distinct_edges(edges: DataFrame) -> DataFrame:
     """``edges`` exact, with estimates of distinct pairs and distinct sources (capped at edges)."""
+    # A length prefix makes the pair key unambiguous whatever the ids hold.
+    pair = F.concat(F.length("src").cast("string"), F.lit(":"), F.col("src"), F.col("dst"))
     agg = edges.agg(
         F.count("*").alias("edges"),
-        F.approx_count_distinct(F.struct("src", "dst"), DISTINCT_RSD).alias("pairs"),
-        F.approx_count_distinct("src", DISTINCT_RSD).alias("sources"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(pair, HLL_LG_K)).alias("pairs"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("src", HLL_LG_K)).alias("sources"),
     )
     return agg.select(
         "edges",
@@ -34,7 +36,8 @@ def approx_distinct_edges(edges: DataFrame) -> DataFrame:
 def approx_node_count(edges: DataFrame) -> DataFrame:
     """``nodes_estimate``: estimated distinct ids among sources and targets."""
     ids = edges.select(F.explode(F.array("src", "dst")).alias("id"))
-    return ids.agg(F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("nodes_estimate"))
+    sketch = F.hll_sketch_agg("id", HLL_LG_K)
+    return ids.agg(F.hll_sketch_estimate(sketch).cast("double").alias("nodes_estimate"))
 
 
 def approx_quantiles(values: DataFrame, column: str, out_name: str, out_type: str) -> DataFrame:

@@ -63,10 +63,18 @@ class LinkGraph:
 
         links = edges.groupBy("src", "dst").agg(F.count("*").alias("mult"))
         links = self._keep(links, StorageLevel.MEMORY_AND_DISK)
-        stats = links.agg(
-            F.count("*").alias("pairs"),
-            F.coalesce(F.sum("mult"), F.lit(0)).alias("edges"),
-            F.max(F.when(F.col("src").isNull() | F.col("dst").isNull(), 1)).alias("has_null"),
+        sources = links.groupBy("src").agg(
+            F.sum("mult").alias("out_degree"),
+            F.count("*").alias("fanout"),
+            F.max(F.col("dst").isNull()).alias("null_dst"),
+        )
+        self.sources = self._keep(sources.repartition(self.partitions, "src"))
+        # One pass over the source table fills both caches and gives the totals.
+        stats = self.sources.agg(
+            F.coalesce(F.sum("fanout"), F.lit(0)).alias("pairs"),
+            F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edges"),
+            F.coalesce(F.max("fanout"), F.lit(0)).alias("max_fanout"),
+            F.max(F.col("src").isNull() | F.col("null_dst")).alias("has_null"),
         ).first()
         if stats["has_null"]:
             self.release()
@@ -87,17 +95,12 @@ class LinkGraph:
         self.num_nodes = int(num_nodes)
         self.seed_value = 1.0 / self.num_nodes if self.num_nodes > 0 else 0.0
 
-        sources = links.groupBy("src").agg(
-            F.sum("mult").alias("out_degree"), F.count("*").alias("fanout")
-        )
-        self.sources = self._keep(sources.repartition(self.partitions, "src"))
-
         chunk = split_threshold or max(MIN_CHUNK, math.ceil(self.num_pairs / self.partitions))
         heavy = self.sources.filter(F.col("fanout") > chunk).select(
             "src", F.ceil(F.col("fanout") / F.lit(chunk)).cast("int").alias("salts")
         )
         heavy = self._keep(heavy)
-        self.num_heavy = heavy.count()
+        self.num_heavy = heavy.count() if stats["max_fanout"] > chunk else 0
         # At most pairs / chunk sources can exceed chunk; checked before broadcast.
         bound = max(1, math.ceil(self.num_pairs / chunk))
         if self.num_heavy > bound:

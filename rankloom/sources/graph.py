@@ -21,7 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.functions.text import first_two_tokens
+from pyspark import StorageLevel
+
+from rankloom.functions.text import first_two_tokens, has_token, has_two_tokens
 from rankloom.runtime import GraphDataError
 
 EDGE_SCHEMA = "line_no BIGINT, src STRING, dst STRING"
@@ -97,10 +99,10 @@ def body_lines(lines: DataFrame, header: GraphHeader) -> DataFrame:
     )
 
 
-def _malformed_bounds(body: DataFrame) -> tuple[int | None, int | None]:
-    row = body.agg(
-        F.min(F.when(F.col("ntok") < 2, F.col("line_no"))).alias("first_bad"),
-        F.max(F.when(F.col("ntok") >= 1, F.col("line_no"))).alias("last_nonblank"),
+def _malformed_bounds(parsed: DataFrame) -> tuple[int | None, int | None]:
+    row = parsed.agg(
+        F.min(F.when(~F.col("is_edge"), F.col("line_no"))).alias("first_bad"),
+        F.max(F.when(F.col("nonblank"), F.col("line_no"))).alias("last_nonblank"),
     ).first()
     return row["first_bad"], row["last_nonblank"]
 
@@ -117,16 +119,29 @@ def read_graph(
     if on_malformed not in ("error", "truncate"):
         raise ValueError("on_malformed must be 'error' or 'truncate'")
     header = header or read_graph_header(lines)
-    body = body_lines(lines, header)
-    first_bad, last_nonblank = _malformed_bounds(body)
-    if first_bad is None:
-        edges = body
-    elif on_malformed == "error":
-        if last_nonblank is not None and last_nonblank >= first_bad:
+    src, dst, _ = first_two_tokens(F.col("text"))
+    # The body is parsed once and kept: the validation pass below fills the
+    # cache, and every later use of the edges reads the parsed columns.
+    parsed = (
+        lines.filter(F.col("line_no") > F.lit(header.second_line))
+        .select(
+            "line_no",
+            src.alias("src"),
+            dst.alias("dst"),
+            has_two_tokens(F.col("text")).alias("is_edge"),
+            has_token(F.col("text")).alias("nonblank"),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    first_bad, last_nonblank = _malformed_bounds(parsed)
+    edges = parsed
+    if first_bad is not None:
+        if on_malformed == "error" and last_nonblank is not None and last_nonblank >= first_bad:
+            parsed.unpersist()
             raise GraphDataError(f"malformed edge line at line_no {first_bad}")
-        edges = body.filter(F.col("ntok") >= 2)
-    else:
-        edges = body.filter(F.col("line_no") < F.lit(first_bad))
+        # Every line before the first malformed one is an edge; in error mode
+        # everything after it is blank.
+        edges = parsed.filter(F.col("line_no") < F.lit(first_bad))
     return header, edges.select("line_no", "src", "dst")
 
 
