@@ -29,7 +29,7 @@ def rank_mass_by_iteration(
     """
     graph = LinkGraph(edges.select("src", "dst"), num_nodes, **options)
     try:
-        targets = graph.links.select(F.col("dst").alias("src")).distinct()
+        roots = graph.sources.filter(F.col("is_root")).select("src")
         parts = []
         for k, x, y in graph.iterate(iterations):
             senders = graph.sources.select(F.col("src").alias("node"), F.lit(True).alias("sends"))
@@ -40,10 +40,10 @@ def rank_mass_by_iteration(
                     "dangling_rank"
                 ),
             )
-            roots = x.join(targets, "src", "left_anti").agg(
+            root_mass = x.join(roots, "src", "left_semi").agg(
                 F.coalesce(F.sum("rank"), F.lit(0.0)).alias("root_rank")
             )
-            row_y, row_r = ymass.first(), roots.first()
+            row_y, row_r = ymass.first(), root_mass.first()
             parts.append((k, row_y["total_rank"], row_y["dangling_rank"], row_r["root_rank"]))
     finally:
         graph.release()
@@ -149,7 +149,7 @@ def top_contributors(
         into = graph.links.join(F.broadcast(best), "dst").select(
             "src", "dst", "node_rank", F.col("mult").alias("copies")
         )
-        shares = into.join(last_x, "src").select(
+        shares = into.join(last_x.select("src", "out_degree", "rank"), "src").select(
             F.col("dst").alias("node"),
             "node_rank",
             F.col("src").alias("source"),

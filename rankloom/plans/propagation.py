@@ -14,10 +14,12 @@ Plan, per the scale the job is built for:
   is bounded by ``links / chunk <= partitions``, and the table of them is
   counted and checked before it is broadcast.  The rank of a split source is
   replicated once per bucket, so no task ever holds a hub's whole fan-out.
-* The folded, salted links are hash-partitioned on ``(src, salt)`` once and
-  persisted; every iteration shuffles only the node-sized share table to
-  meet them, then sums shares by target with map-side partial aggregation,
-  which absorbs popular targets.
+* The folded, salted links carry their source's out-degree and are
+  hash-partitioned on ``(src, salt)`` once and persisted.  Roots send the
+  same amount every iteration, so their inflow per target is computed once.
+  An iteration then shuffles only ``y_k`` (node-sized) to meet the links and
+  sums shares by target with map-side partial aggregation, which absorbs
+  popular targets.
 * Each iteration's ranks are checkpointed to the session's shared
   checkpoint folder, so the plan stays one iteration deep and a lost
   executor costs at most one iteration of recomputation.
@@ -45,6 +47,11 @@ class LinkGraph:
     above which a source is split (by default the larger of ``MIN_CHUNK`` and
     one partition's share of links).  ``checkpoint_every`` sets how often the
     ranks are materialised; the last iteration always is.
+
+    Roots (sources nothing links to) keep their seed forever, so what they
+    send is computed once as a fixed inflow per target.  Every other source
+    sends ``y_k(u) / d(u)``; the out-degree travels with the links, so an
+    iteration joins only the node-sized ``y_k`` with the partitioned links.
     """
 
     def __init__(
@@ -63,13 +70,17 @@ class LinkGraph:
 
         links = edges.groupBy("src", "dst").agg(F.count("*").alias("mult"))
         links = self._keep(links, StorageLevel.MEMORY_AND_DISK)
-        sources = links.groupBy("src").agg(
+        degrees = links.groupBy("src").agg(
             F.sum("mult").alias("out_degree"),
             F.count("*").alias("fanout"),
             F.max(F.col("dst").isNull()).alias("null_dst"),
         )
+        targets = links.select(F.col("dst").alias("src"), F.lit(False).alias("is_root")).distinct()
+        sources = degrees.join(targets, "src", "left").select(
+            "src", "out_degree", "fanout", "null_dst", F.coalesce(F.col("is_root"), F.lit(True)).alias("is_root")
+        )
         self.sources = self._keep(sources.repartition(self.partitions, "src"))
-        # One pass over the source table fills both caches and gives the totals.
+        # One pass over the source table fills the caches and gives the totals.
         stats = self.sources.agg(
             F.coalesce(F.sum("fanout"), F.lit(0)).alias("pairs"),
             F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edges"),
@@ -97,7 +108,10 @@ class LinkGraph:
 
         chunk = split_threshold or max(MIN_CHUNK, math.ceil(self.num_pairs / self.partitions))
         heavy = self.sources.filter(F.col("fanout") > chunk).select(
-            "src", F.ceil(F.col("fanout") / F.lit(chunk)).cast("int").alias("salts")
+            "src",
+            F.ceil(F.col("fanout") / F.lit(chunk)).cast("int").alias("salts"),
+            "out_degree",
+            "is_root",
         )
         heavy = self._keep(heavy)
         self.num_heavy = heavy.count() if stats["max_fanout"] > chunk else 0
@@ -107,19 +121,32 @@ class LinkGraph:
             raise AssertionError("split-source table exceeds its size bound")
         self.heavy = heavy if self.num_heavy else None
 
+        per_source = self.sources.select("src", "out_degree", "is_root")
         if self.heavy is not None:
-            salted = links.join(F.broadcast(self.heavy), "src", "left").select(
+            # Light sources meet their degree by a balanced shuffle join; the
+            # split ones get theirs from the bounded broadcast table.
+            light = (
+                links.join(F.broadcast(self.heavy.select("src")), "src", "left_anti")
+                .join(per_source, "src")
+                .select("src", "dst", "mult", "out_degree", "is_root", F.lit(0).alias("salt"))
+            )
+            split = links.join(F.broadcast(self.heavy), "src").select(
                 "src",
                 "dst",
                 "mult",
-                F.when(F.col("salts").isNull(), F.lit(0))
-                .otherwise(F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int"))
-                .alias("salt"),
+                "out_degree",
+                "is_root",
+                F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
             )
-            salted = salted.repartition(self.partitions, "src", "salt")
+            salted = light.unionByName(split).repartition(self.partitions, "src", "salt")
         else:
-            salted = links.repartition(self.partitions, "src")
+            salted = links.join(per_source, "src").repartition(self.partitions, "src")
         self.links = self._keep(salted, StorageLevel.MEMORY_AND_DISK)
+        self.inner_links = self.links.filter(~F.col("is_root"))
+        inflow = self.links.filter(F.col("is_root")).select(
+            "dst", ((F.lit(self.seed_value) / F.col("out_degree")) * F.col("mult")).alias("c")
+        )
+        self.root_inflow = self._keep(inflow.groupBy("dst").agg(F.sum("c").alias("c")))
 
     def _keep(self, df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
         df = df.persist(level)
@@ -138,11 +165,10 @@ class LinkGraph:
         """``x_0``: ``node, rank`` with 1/N for every source."""
         return self.sources.select(F.col("src").alias("node"), F.lit(self.seed_value).alias("rank"))
 
-    def _seed_with_degree(self) -> DataFrame:
-        return self.sources.select("src", "out_degree", F.lit(self.seed_value).alias("rank"))
-
-    def _carry(self, y: DataFrame) -> DataFrame:
-        """``x_k``: the new rank of every source that received one, else its seed."""
+    def carry(self, y: DataFrame | None) -> DataFrame:
+        """``x_k`` as ``src, out_degree, rank``: ``y_k`` where a source received rank, else its seed."""
+        if y is None:
+            return self.sources.select("src", "out_degree", F.lit(self.seed_value).alias("rank"))
         received = y.select(F.col("node").alias("src"), F.col("rank").alias("received"))
         return self.sources.join(received, "src", "left").select(
             "src",
@@ -150,42 +176,51 @@ class LinkGraph:
             F.coalesce(F.col("received"), F.lit(self.seed_value)).alias("rank"),
         )
 
-    def _propagate(self, x: DataFrame) -> DataFrame:
-        """One step from ``(src, out_degree, rank)`` to ``y``: ``node, rank``."""
-        share = x.select("src", (F.col("rank") / F.col("out_degree")).alias("share"))
+    def _spread(self, ranks: DataFrame, links: DataFrame) -> DataFrame:
+        """Shares ``dst, c`` of every link in ``links`` whose source has a row in ``ranks``."""
+        share = ranks.select(F.col("node").alias("src"), F.col("rank").alias("r"))
         if self.heavy is not None:
-            share = share.join(F.broadcast(self.heavy), "src", "left").select(
+            share = share.join(F.broadcast(self.heavy.select("src", "salts")), "src", "left").select(
                 "src",
-                "share",
+                "r",
                 F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
             )
-            flowing = self.links.join(share, ["src", "salt"])
+            flowing = links.join(share, ["src", "salt"])
         else:
-            flowing = self.links.join(share, "src")
-        return flowing.groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("share") * F.col("mult")).alias("rank")
-        )
+            flowing = links.join(share, "src")
+        return flowing.select("dst", ((F.col("r") / F.col("out_degree")) * F.col("mult")).alias("c"))
+
+    @staticmethod
+    def _gather(shares: DataFrame) -> DataFrame:
+        return shares.groupBy(F.col("dst").alias("node")).agg(F.sum("c").alias("rank"))
+
+    def first_step(self) -> DataFrame:
+        """``y_1``: every source sends its seed; no join is needed."""
+        seed = F.lit(self.seed_value)
+        return self._gather(self.links.select("dst", ((seed / F.col("out_degree")) * F.col("mult")).alias("c")))
+
+    def next_step(self, y: DataFrame) -> DataFrame:
+        """``y_{k+1}`` from ``y_k``: linked-to sources send ``y_k``, roots their fixed inflow."""
+        return self._gather(self._spread(y, self.inner_links).unionByName(self.root_inflow))
 
     def step(self, ranks: DataFrame) -> DataFrame:
         """One propagation from any rank vector ``node, rank``; nodes without out-links send nothing."""
-        given = ranks.select(F.col("node").alias("src"), F.col("rank").alias("given"))
-        x = self.sources.join(given, "src").select("src", "out_degree", F.col("given").alias("rank"))
-        return self._propagate(x)
+        return self._gather(self._spread(ranks, self.links))
 
     def iterate(self, iterations: int) -> Iterator[tuple[int, DataFrame, DataFrame]]:
         """Yield ``(k, x_{k-1}, y_k)`` for k = 1..iterations.
 
-        ``x_{k-1}`` has columns ``src, out_degree, rank``; ``y_k`` is
-        ``node, rank`` and is materialised every ``checkpoint_every`` steps.
+        ``x_{k-1}`` (``src, out_degree, rank``) is a lazy frame, computed only
+        if the caller uses it; ``y_k`` (``node, rank``) is materialised every
+        ``checkpoint_every`` steps.
         """
-        x = self._seed_with_degree()
+        y = None
         for k in range(1, iterations + 1):
-            y = self._propagate(x)
+            x = self.carry(y)
+            y = self.first_step() if y is None else self.next_step(y)
             if k % self.checkpoint_every == 0 or k == iterations:
                 y = cut_lineage(y)
             yield k, x, y
-            if k < iterations:
-                x = self._carry(y)
 
 
 def pagerank(

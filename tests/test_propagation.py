@@ -92,8 +92,8 @@ def test_no_python_in_the_iteration_plan(spark):
     spec, n, _ = GOLDEN["everything"]
     graph = LinkGraph(edges_frame(spark, spec), n, split_threshold=1)
     try:
-        _, x, _ = next(graph.iterate(1))
-        plan = graph._propagate(x)._jdf.queryExecution().executedPlan().toString()
+        _, _, y = next(graph.iterate(1))
+        plan = graph.next_step(y)._jdf.queryExecution().executedPlan().toString()
     finally:
         graph.release()
     assert "Python" not in plan and "ArrowEval" not in plan
