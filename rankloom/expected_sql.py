@@ -76,6 +76,11 @@ PAGERANK_FILE = _with(_FILE_EDGES, _rank_chain(FILE_ITERATIONS)) + (
     f"SELECT node, r AS rank FROM y{FILE_ITERATIONS}"
 )
 
+# One more propagation of those ranks, with no carry-forward of unranked sources.
+PAGERANK_STEP = _with(_PAIR_EDGES, _rank_chain(3)) + """
+SELECT l.dst AS node, SUM(y3.r / l.out_degree) AS rank
+FROM links l JOIN y3 ON l.src = y3.node GROUP BY l.dst"""
+
 RANK_HISTORY = _with(_PAIR_EDGES, _rank_chain(5)) + _history(5)
 
 RANK_HISTORY_FILE = _with(_FILE_EDGES, _rank_chain(FILE_ITERATIONS)) + _history(FILE_ITERATIONS)
@@ -303,6 +308,7 @@ def statements() -> dict[str, str]:
     return {
         "pagerank": PAGERANK,
         "pagerank_file": PAGERANK_FILE,
+        "pagerank_step": PAGERANK_STEP,
         "rank_history": RANK_HISTORY,
         "rank_history_file": RANK_HISTORY_FILE,
         "rank_mass_by_iteration": RANK_MASS_BY_ITERATION,

@@ -29,22 +29,28 @@ def rank_mass_by_iteration(
     """
     graph = LinkGraph(edges.select("src", "dst"), num_nodes, **options)
     try:
-        roots = graph.sources.filter(F.col("is_root")).select("src")
+        # Roots receive nothing, so x_k keeps their seed for every k: their
+        # mass is summed once from x_0.
+        root_rank = (
+            graph.carry(None)
+            .join(graph.sources.filter(F.col("is_root")).select("src"), "src", "left_semi")
+            .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("root_rank"))
+            .first()["root_rank"]
+        )
+        senders = graph.sources.select(F.col("src").alias("node"), F.lit(True).alias("sends"))
         parts = []
-        for k, x, y in graph.iterate(iterations):
-            senders = graph.sources.select(F.col("src").alias("node"), F.lit(True).alias("sends"))
-            flagged = y.join(senders, "node", "left")
-            ymass = flagged.agg(
-                F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_rank"),
-                F.coalesce(F.sum(F.when(F.col("sends").isNull(), F.col("rank"))), F.lit(0.0)).alias(
-                    "dangling_rank"
-                ),
-            )
-            root_mass = x.join(roots, "src", "left_semi").agg(
-                F.coalesce(F.sum("rank"), F.lit(0.0)).alias("root_rank")
+        for k, _, y in graph.iterate(iterations):
+            row_y = (
+                y.join(senders, "node", "left")
+                .agg(
+                    F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_rank"),
+                    F.coalesce(F.sum(F.when(F.col("sends").isNull(), F.col("rank"))), F.lit(0.0)).alias(
+                        "dangling_rank"
+                    ),
+                )
+                .first()
             )
-            row_y, row_r = ymass.first(), root_mass.first()
-            parts.append((k, row_y["total_rank"], row_y["dangling_rank"], row_r["root_rank"]))
+            parts.append((k, row_y["total_rank"], row_y["dangling_rank"], root_rank))
     finally:
         graph.release()
     return edges.sparkSession.createDataFrame(
@@ -52,13 +58,13 @@ def rank_mass_by_iteration(
     )
 
 
-def _change(prev: DataFrame, cur: DataFrame) -> DataFrame:
+def _change(prev: DataFrame, cur: DataFrame, keep_previous: bool = False) -> DataFrame:
+    """``d`` per node in either vector (a missing row counts as 0); ``a`` is the previous rank."""
     joined = prev.select("node", F.col("rank").alias("a")).join(
         cur.select("node", F.col("rank").alias("b")), "node", "full"
     )
-    return joined.select(
-        F.abs(F.coalesce(F.col("b"), F.lit(0.0)) - F.coalesce(F.col("a"), F.lit(0.0))).alias("d")
-    )
+    d = F.abs(F.coalesce(F.col("b"), F.lit(0.0)) - F.coalesce(F.col("a"), F.lit(0.0))).alias("d")
+    return joined.select(d, "a") if keep_previous else joined.select(d)
 
 
 def iteration_change(
@@ -106,8 +112,11 @@ def convergence_iterations(
         prev = None
         for k, _, y in graph.iterate(max_iterations):
             if prev is not None:
-                diff = _change(prev, y).agg(F.max("d").alias("d")).first()["d"] or 0.0
-                top = prev.agg(F.max("rank").alias("m")).first()["m"] or 0.0
+                # One pass gives both the largest move and the largest previous rank.
+                row = _change(prev, y, keep_previous=True).agg(
+                    F.max("d").alias("d"), F.max("a").alias("m")
+                ).first()
+                diff, top = row["d"] or 0.0, row["m"] or 0.0
                 last = diff / top if top else 0.0
                 if last <= tolerance:
                     found = k

@@ -17,6 +17,7 @@ from rankloom import operators as ops
 from rankloom.operators import profile, rank_reports, sketches
 from rankloom.plans import files, iteration_reports
 from rankloom.plans.propagation import pagerank as _pagerank
+from rankloom.plans.propagation import pagerank_step as _pagerank_step
 from rankloom.plans.propagation import rank_history as _rank_history
 from rankloom.runtime import scratch_path
 from rankloom.sources import graph as graph_src
@@ -203,6 +204,17 @@ def pagerank_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.pagerank_file(_lines(spark, tables_dir), scratch_path(spark, "ranks"))
 
 
+def pagerank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One further propagation of the edge table's three-iteration ranks over its edges.
+
+    Every ranked node with out-links splits its rank evenly over them and the
+    shares are summed per target; unlike a fourth iteration, nodes without a
+    rank (the roots) send nothing.
+    """
+    pairs = _pairs(spark, tables_dir)
+    return _pagerank_step(pairs, _pagerank(pairs, PAIRS_ITERATIONS))
+
+
 def rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rank_history(_pairs(spark, tables_dir), HISTORY_ITERATIONS)
 

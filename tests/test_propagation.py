@@ -103,3 +103,26 @@ def test_exact_fractions_for_reference(spark):
     spec, n, expected = GOLDEN["root_adds_rank"]
     got = as_dict(pagerank(edges_frame(spark, spec), 3, n))
     assert Fraction(got["B"]).limit_denominator(1000) == expected[3]["B"]
+
+
+def brute_step(edges: list[tuple[str, str]], ranks: dict) -> dict:
+    """One propagation by hand: each ranked source splits its rank over all its edges."""
+    degree: dict = {}
+    for src, _ in edges:
+        degree[src] = degree.get(src, 0) + 1
+    out: dict = {}
+    for src, dst in edges:
+        if src in ranks:
+            out[dst] = out.get(dst, 0) + Fraction(ranks[src]) / degree[src]
+    return out
+
+
+@pytest.mark.parametrize("name", ["everything", "loop_and_copy", "dangling_drains", "root_adds_rank"])
+def test_step_from_final_ranks_matches_brute_force(spark, name):
+    from graphs import edge_list
+
+    spec, n, expected = GOLDEN[name]
+    edges = edges_frame(spark, spec)
+    final = pagerank(edges, 2, n)
+    got = as_dict(pagerank_step(edges, final))
+    assert_ranks(got, brute_step(edge_list(spec), expected[2]))
