@@ -69,38 +69,38 @@ class LinkGraph:
         self._cached: list[DataFrame] = []
 
         links = edges.groupBy("src", "dst").agg(F.count("*").alias("mult"))
-        links = self._keep(links, StorageLevel.MEMORY_AND_DISK)
+        links = links.persist(StorageLevel.MEMORY_AND_DISK)
         degrees = links.groupBy("src").agg(
             F.sum("mult").alias("out_degree"),
             F.count("*").alias("fanout"),
             F.max(F.col("dst").isNull()).alias("null_dst"),
         )
-        targets = links.select(F.col("dst").alias("src"), F.lit(False).alias("is_root")).distinct()
-        sources = degrees.join(targets, "src", "left").select(
-            "src", "out_degree", "fanout", "null_dst", F.coalesce(F.col("is_root"), F.lit(True)).alias("is_root")
-        )
-        self.sources = self._keep(sources.repartition(self.partitions, "src"))
-        # One pass over the source table fills the caches and gives the totals.
-        stats = self.sources.agg(
+        targets = links.groupBy(F.col("dst").alias("src")).agg(F.lit(True).alias("is_target"))
+        # Every id once: its out-links if it has any, and whether anything links to it.
+        nodes = degrees.join(targets, "src", "full").repartition(self.partitions, "src")
+        nodes = self._keep(nodes)
+        # One pass over the node table fills the cache and gives every total.
+        stats = nodes.agg(
+            F.count("*").alias("ids"),
             F.coalesce(F.sum("fanout"), F.lit(0)).alias("pairs"),
             F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edges"),
             F.coalesce(F.max("fanout"), F.lit(0)).alias("max_fanout"),
-            F.max(F.col("src").isNull() | F.col("null_dst")).alias("has_null"),
+            F.max(F.col("src").isNull() | F.coalesce(F.col("null_dst"), F.lit(False))).alias("has_null"),
         ).first()
         if stats["has_null"]:
+            links.unpersist()
             self.release()
             raise GraphDataError("edge table holds a null src or dst")
+        self.sources = nodes.filter(F.col("out_degree").isNotNull()).select(
+            "src", "out_degree", "fanout", "null_dst", F.col("is_target").isNull().alias("is_root")
+        )
         self.num_pairs = int(stats["pairs"])
         self.num_edges = int(stats["edges"])
 
         if num_nodes is None:
-            num_nodes = (
-                links.select(F.col("src").alias("id"))
-                .union(links.select(F.col("dst").alias("id")))
-                .distinct()
-                .count()
-            )
+            num_nodes = int(stats["ids"])
         elif num_nodes <= 0:
+            links.unpersist()
             self.release()
             raise GraphDataError(f"node count must be positive, got {num_nodes}")
         self.num_nodes = int(num_nodes)
@@ -118,6 +118,8 @@ class LinkGraph:
         # At most pairs / chunk sources can exceed chunk; checked before broadcast.
         bound = max(1, math.ceil(self.num_pairs / chunk))
         if self.num_heavy > bound:
+            links.unpersist()
+            self.release()
             raise AssertionError("split-source table exceeds its size bound")
         self.heavy = heavy if self.num_heavy else None
 
@@ -142,6 +144,10 @@ class LinkGraph:
         else:
             salted = links.join(per_source, "src").repartition(self.partitions, "src")
         self.links = self._keep(salted, StorageLevel.MEMORY_AND_DISK)
+        # Fill the partitioned links, then drop the folded copy they came from,
+        # so only one edge-sized table stays cached.
+        self.links.count()
+        links.unpersist()
         self.inner_links = self.links.filter(~F.col("is_root"))
         inflow = self.links.filter(F.col("is_root")).select(
             "dst", ((F.lit(self.seed_value) / F.col("out_degree")) * F.col("mult")).alias("c")

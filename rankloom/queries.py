@@ -53,6 +53,11 @@ def _pairs(spark, tables_dir):
     return pairs
 
 
+def _rank_pairs(spark, tables_dir):
+    """The edge table for jobs that propagate ranks; ``LinkGraph`` itself rejects null ids."""
+    return table(spark, tables_dir, "link_pairs").select("src", "dst")
+
+
 def _state_lines(spark, tables_dir):
     return table(spark, tables_dir, "state_lines")
 
@@ -66,7 +71,7 @@ def _file_ranks(spark, tables_dir):
 
 
 def _pairs_ranks(spark, tables_dir):
-    return _pagerank(_pairs(spark, tables_dir), PAIRS_ITERATIONS)
+    return _pagerank(_rank_pairs(spark, tables_dir), PAIRS_ITERATIONS)
 
 
 # -- graph file readers ------------------------------------------------------
@@ -211,12 +216,12 @@ def pagerank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     shares are summed per target; unlike a fourth iteration, nodes without a
     rank (the roots) send nothing.
     """
-    pairs = _pairs(spark, tables_dir)
+    pairs = _rank_pairs(spark, tables_dir)
     return _pagerank_step(pairs, _pagerank(pairs, PAIRS_ITERATIONS))
 
 
 def rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rank_history(_pairs(spark, tables_dir), HISTORY_ITERATIONS)
+    return _rank_history(_rank_pairs(spark, tables_dir), HISTORY_ITERATIONS)
 
 
 def rank_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,15 +260,15 @@ def rank_mass_by_iteration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def iteration_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return iteration_reports.iteration_change(_pairs(spark, tables_dir), CHANGE_ITERATIONS)
+    return iteration_reports.iteration_change(_rank_pairs(spark, tables_dir), CHANGE_ITERATIONS)
 
 
 def convergence_iterations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return iteration_reports.convergence_iterations(_pairs(spark, tables_dir), CONVERGENCE_LIMIT)
+    return iteration_reports.convergence_iterations(_rank_pairs(spark, tables_dir), CONVERGENCE_LIMIT)
 
 
 def top_contributors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return iteration_reports.top_contributors(_pairs(spark, tables_dir), PAIRS_ITERATIONS)
+    return iteration_reports.top_contributors(_rank_pairs(spark, tables_dir), PAIRS_ITERATIONS)
 
 
 # -- state and result files ------------------------------------------------------
