@@ -7,7 +7,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -53,3 +53,27 @@ def fold_id(node: Column) -> Column:
     applied to distinct ids only.
     """
     return _fold_batch(node)
+
+
+def fold_ascii_id(node: Column) -> Column:
+    """The same folding for ids made only of ASCII characters, as built-in expressions.
+
+    NFC leaves ASCII text unchanged and lower case of ASCII is the letter
+    mapping, so these ids never need Python.
+    """
+    low = F.translate(node, _UPPER, _LOWER)
+    trimmed = F.when(low.endswith("/"), low.substr(F.lit(1), F.length(low) - 1)).otherwise(low)
+    unpadded = F.coalesce(F.nullif(F.regexp_replace(trimmed, r"^0+", ""), F.lit("")), F.lit("0"))
+    return F.when(trimmed.rlike(r"^[0-9]+$"), unpadded).otherwise(trimmed)
+
+
+def with_folded_ids(ids: DataFrame, column: str = "node", out: str = "folded") -> DataFrame:
+    """Add the folded form of ``column``; only ids with non-ASCII characters go through Python.
+
+    The rows are split by a built-in test, folded JVM-side where that is exact
+    and by the Arrow-batched helper otherwise, and put back together.
+    """
+    ascii_only = F.col(column).rlike(r"^[\x00-\x7F]*$")
+    plain = ids.filter(ascii_only).withColumn(out, fold_ascii_id(F.col(column)))
+    other = ids.filter(~ascii_only).withColumn(out, fold_id(F.col(column)))
+    return plain.unionByName(other)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.functions.ids import fold_id
+from rankloom.functions.ids import with_folded_ids
+from rankloom.runtime import cut_lineage
 
 
 def node_roles(edges: DataFrame) -> DataFrame:
@@ -181,7 +182,7 @@ def lookalike_ids(edges: DataFrame) -> DataFrame:
     """
     from rankloom.operators.graph import node_ids
 
-    folded = node_ids(edges).select("node", fold_id(F.col("node")).alias("folded")).persist()
+    folded = with_folded_ids(node_ids(edges).select("node")).persist()
     shared = folded.groupBy("folded").agg(F.count("*").alias("members")).filter(F.col("members") >= 2)
     members = folded.join(shared.select("folded"), "folded").persist()
     groups = members.groupBy("folded").agg(F.sort_array(F.collect_list("node")).alias("ids"))
@@ -200,7 +201,7 @@ def lookalike_ids(edges: DataFrame) -> DataFrame:
         .groupBy("folded")
         .agg(F.sum("n").alias("c"))
     )
-    return (
+    report = (
         groups.join(src_side, "folded", "left")
         .join(dst_side, "folded", "left")
         .join(both, "folded", "left")
@@ -214,3 +215,8 @@ def lookalike_ids(edges: DataFrame) -> DataFrame:
             ).alias("edges"),
         )
     )
+    # The report is small; store it and free the id and pair caches it used.
+    report = cut_lineage(report)
+    for cached in (folded, members, pairs):
+        cached.unpersist()
+    return report
