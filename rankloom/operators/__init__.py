@@ -4,6 +4,7 @@ from rankloom.operators.contributions import merge_ranks, rank_contributions, su
 from rankloom.operators.graph import (
     attach_ranks,
     build_adjacency,
+    checked_ids,
     count_nodes,
     in_degrees,
     in_links,
@@ -17,6 +18,7 @@ from rankloom.operators.graph import (
 __all__ = [
     "attach_ranks",
     "build_adjacency",
+    "checked_ids",
     "count_nodes",
     "in_degrees",
     "in_links",

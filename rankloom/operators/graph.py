@@ -13,10 +13,25 @@ from pyspark.sql import functions as F
 from rankloom.runtime import GraphDataError
 
 
+NULL_ID_MESSAGE = "edge table holds a null src or dst"
+
+
 def require_ids(edges: DataFrame) -> None:
     """Raise if an edge has a null id: text cannot hold one and joins would drop it."""
     if edges.filter(F.col("src").isNull() | F.col("dst").isNull()).limit(1).count():
-        raise GraphDataError("edge table holds a null src or dst")
+        raise GraphDataError(NULL_ID_MESSAGE)
+
+
+def checked_ids(edges: DataFrame) -> DataFrame:
+    """``src, dst`` that fail the job when an id is null, checked in the same scan.
+
+    Unlike :func:`require_ids` this costs no pass of its own: the test is a
+    projection that whole-stage code generation fuses into the first stage
+    of whatever consumes the edges.
+    """
+    bad = F.col("src").isNull() | F.col("dst").isNull()
+    guarded = F.when(bad, F.raise_error(F.lit(NULL_ID_MESSAGE))).otherwise(F.col("src"))
+    return edges.select(guarded.alias("src"), "dst")
 
 
 def build_adjacency(edges: DataFrame) -> DataFrame:

@@ -48,9 +48,7 @@ def _edges(spark, tables_dir):
 
 
 def _pairs(spark, tables_dir):
-    pairs = table(spark, tables_dir, "link_pairs").select("src", "dst")
-    ops.require_ids(pairs)
-    return pairs
+    return ops.checked_ids(table(spark, tables_dir, "link_pairs").select("src", "dst"))
 
 
 def _rank_pairs(spark, tables_dir):

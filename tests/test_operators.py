@@ -84,3 +84,12 @@ def test_hub_adjacency_is_complete(spark):
     df = spark.createDataFrame(edges, "src STRING, dst STRING")
     adj = dict(ops.build_adjacency(df).select("node", F.size("outlinks")).collect())
     assert adj == {"hub": 5000, "x": 1}
+
+
+def test_null_ids_fail_the_consuming_job(spark):
+    checked_ids = ops.checked_ids
+    bad = spark.createDataFrame([("A", "B"), ("A", None), (None, "C")], "src STRING, dst STRING")
+    with pytest.raises(Exception, match="null src or dst"):
+        ops.build_adjacency(checked_ids(bad)).collect()
+    good = spark.createDataFrame([("A", "B"), ("A", "B"), ("B", "A")], "src STRING, dst STRING")
+    assert sorted(map(tuple, checked_ids(good).collect())) == [("A", "B"), ("A", "B"), ("B", "A")]
