@@ -137,6 +137,29 @@ RANK_BY_HOST = _with(_FILE_EDGES, _rank_chain(FILE_ITERATIONS)) + f"""
 SELECT {_HOST} AS host, COUNT(*) AS nodes, SUM(r) AS total_rank, MAX(r) AS max_rank
 FROM y{FILE_ITERATIONS} GROUP BY 1"""
 
+# Per host: totals per iteration paired with the previous one, then when they settle.
+RANK_CONVERGENCE_BY_HOST = _with(_FILE_EDGES, _rank_chain(FILE_ITERATIONS)) + f"""
+, hist AS ({_history(FILE_ITERATIONS)}),
+tot AS (SELECT {_HOST} AS host, iteration, SUM(rank) AS t FROM hist GROUP BY 1, 2),
+hosts AS (SELECT DISTINCT host FROM tot WHERE host IS NOT NULL),
+grid AS (SELECT host, k FROM hosts, range(2, {FILE_ITERATIONS} + 1) AS r(k)),
+pair AS (
+  SELECT g.host, g.k, COALESCE(c.t, 0) AS cur, COALESCE(p.t, 0) AS prev
+  FROM grid g LEFT JOIN tot c ON c.host = g.host AND c.iteration = g.k
+  LEFT JOIN tot p ON p.host = g.host AND p.iteration = g.k - 1),
+ch AS (SELECT host, k, cur,
+              CASE WHEN greatest(cur, prev) > 0 THEN abs(cur - prev) / greatest(cur, prev) ELSE 0 END AS change
+       FROM pair),
+agg AS (SELECT host, MAX(k) FILTER (WHERE change > 1e-6) AS last_moving,
+               MAX(change) FILTER (WHERE k = {FILE_ITERATIONS}) AS final_change,
+               MAX(cur) FILTER (WHERE k = {FILE_ITERATIONS}) AS total_rank
+        FROM ch GROUP BY host)
+SELECT host,
+       CAST(CASE WHEN last_moving IS NULL THEN 2
+                 WHEN last_moving < {FILE_ITERATIONS} THEN last_moving + 1 END AS INTEGER) AS settled_at,
+       final_change, total_rank
+FROM agg"""
+
 TOP_RANKED_PER_HOST = _with(_FILE_EDGES, _rank_chain(FILE_ITERATIONS)) + f"""
 , hosted AS (SELECT {_HOST} AS host, node, r AS rank FROM y{FILE_ITERATIONS}),
 ranked AS (SELECT host, CAST(row_number() OVER (PARTITION BY host ORDER BY rank DESC, node) AS INTEGER)
@@ -318,6 +341,7 @@ def statements() -> dict[str, str]:
         "rank_percentiles": RANK_PERCENTILES,
         "rank_by_host": RANK_BY_HOST,
         "top_ranked_per_host": TOP_RANKED_PER_HOST,
+        "rank_convergence_by_host": RANK_CONVERGENCE_BY_HOST,
         "rank_by_degree_band": RANK_BY_DEGREE_BAND,
         "degree_rank_correlation": DEGREE_RANK_CORRELATION,
         "read_graph": READ_GRAPH,

@@ -99,3 +99,56 @@ def rank_run_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         status.alias("status"),
         (F.col("new_rank") - F.col("old_rank")).alias("change"),
     )
+
+
+def rank_convergence_by_host(history: DataFrame, iterations: int, tolerance: float = 1e-6) -> DataFrame:
+    """When the total rank of every URL host stops moving over a rank history.
+
+    ``history`` holds ``iteration, node, rank`` for k = 1..``iterations``.  For
+    each host, ``t_k`` is the sum of its nodes' ranks in iteration k (0 when
+    none is ranked) and ``change_k = |t_k - t_{k-1}| / max(t_k, t_{k-1})``
+    (0 when both are 0), for k = 2..iterations.  One row per host:
+    ``settled_at`` is the smallest k from which every change up to the last
+    iteration is at most ``tolerance`` (null when the last change is above
+    it), ``final_change`` is the last change and ``total_rank`` the last total.
+
+    Each (host, k) total is sent to k and k + 1, so one grouped sum pairs every
+    total with its predecessor: there is no window over a host's rows and no
+    host-by-iteration grid.
+    """
+    hosted = history.select("iteration", url_host(F.col("node")).alias("host"), "rank").filter(
+        F.col("host").isNotNull()
+    )
+    totals = hosted.groupBy("host", "iteration").agg(F.sum("rank").alias("t"))
+    sent = totals.select(
+        "host",
+        F.explode(
+            F.array(
+                F.struct(F.col("iteration").alias("k"), F.col("t").alias("cur"), F.lit(0.0).alias("prev")),
+                F.struct((F.col("iteration") + 1).alias("k"), F.lit(0.0).alias("cur"), F.col("t").alias("prev")),
+            )
+        ).alias("s"),
+    ).select("host", "s.*")
+    paired = (
+        sent.filter((F.col("k") >= 2) & (F.col("k") <= iterations))
+        .groupBy("host", "k")
+        .agg(F.sum("cur").alias("cur"), F.sum("prev").alias("prev"))
+    )
+    top = F.greatest("cur", "prev")
+    change = F.when(top > 0, F.abs(F.col("cur") - F.col("prev")) / top).otherwise(F.lit(0.0))
+    per_host = paired.select("host", "k", "cur", change.alias("change")).groupBy("host").agg(
+        F.max(F.when(F.col("change") > tolerance, F.col("k"))).alias("last_moving"),
+        F.max(F.when(F.col("k") == iterations, F.col("change"))).alias("final_change"),
+        F.max(F.when(F.col("k") == iterations, F.col("cur"))).alias("total_rank"),
+    )
+    settled = (
+        F.when(F.col("last_moving").isNull(), F.lit(2))
+        .when(F.col("last_moving") < iterations, F.col("last_moving") + 1)
+        .cast("int")
+    )
+    return per_host.select(
+        "host",
+        settled.alias("settled_at"),
+        F.coalesce(F.col("final_change"), F.lit(0.0)).alias("final_change"),
+        F.coalesce(F.col("total_rank"), F.lit(0.0)).alias("total_rank"),
+    )

@@ -248,6 +248,13 @@ def rank_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_reports.rank_by_host(_file_ranks(spark, tables_dir))
 
 
+def rank_convergence_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per URL host of the graph file, the iteration from which its total rank stays put."""
+    header, edges = _graph(spark, tables_dir)
+    history = _rank_history(edges, header.num_iterations, header.num_nodes)
+    return rank_reports.rank_convergence_by_host(history, header.num_iterations)
+
+
 def top_ranked_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_reports.top_ranked_per_host(_file_ranks(spark, tables_dir), 3)
 

@@ -184,3 +184,25 @@ def test_odd_tables_report_their_dirt(spark, data_dir):
     hist = queries.rank_history(spark, tables)
     sums = dict(hist.groupBy("iteration").agg(F.sum("rank")).collect())
     assert len(sums) == 5 and all(v > 0 for v in sums.values())
+
+
+def test_host_convergence_from_a_made_up_history(spark):
+    # Made-up hosts: one settles at k = 3, one keeps moving, one appears late, one never moves.
+    rows = [
+        (1, "http://a.example/1", 0.5), (2, "http://a.example/1", 0.25),
+        (3, "http://a.example/1", 0.25), (4, "http://a.example/1", 0.25),
+        (1, "https://B.example/x", 0.1), (2, "https://b.example/y", 0.2),
+        (3, "https://b.example/y", 0.1), (4, "https://b.example/y", 0.2),
+        (3, "http://c.example", 0.4), (4, "http://c.example", 0.4),
+        (1, "http://d.example/", 0.3), (2, "http://d.example/", 0.3),
+        (3, "http://d.example/", 0.3), (4, "http://d.example/", 0.3),
+        (4, "wiki/page", 9.0),
+    ]
+    history = spark.createDataFrame(rows, "iteration INT, node STRING, rank DOUBLE")
+    got = {r["host"]: r for r in rank_reports.rank_convergence_by_host(history, 4).collect()}
+    assert set(got) == {"a.example", "b.example", "c.example", "d.example"}
+    assert got["a.example"]["settled_at"] == 3 and got["a.example"]["final_change"] == 0.0
+    assert got["b.example"]["settled_at"] is None
+    assert got["b.example"]["final_change"] == pytest.approx(0.5)
+    assert got["c.example"]["settled_at"] == 4 and got["c.example"]["total_rank"] == pytest.approx(0.4)
+    assert got["d.example"]["settled_at"] == 2
