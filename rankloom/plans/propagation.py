@@ -37,6 +37,9 @@ from pyspark.sql import functions as F
 from rankloom.runtime import GraphDataError, cut_lineage, shuffle_partitions
 
 MIN_CHUNK = 10_000
+# Folded links per partition of the cached link table when no count is given:
+# a few hundred MB per task, so partitions fit in executor memory at any scale.
+LINKS_PER_PARTITION = 4_000_000
 
 
 class LinkGraph:
@@ -64,7 +67,9 @@ class LinkGraph:
         checkpoint_every: int = 1,
     ) -> None:
         self.spark = edges.sparkSession
-        self.partitions = num_partitions or shuffle_partitions(self.spark)
+        # The node table uses the session's shuffle width; the link table's
+        # width is set from the number of folded links once they are counted.
+        node_partitions = num_partitions or shuffle_partitions(self.spark)
         self.checkpoint_every = max(1, checkpoint_every)
         self._cached: list[DataFrame] = []
 
@@ -77,7 +82,7 @@ class LinkGraph:
         )
         targets = links.groupBy(F.col("dst").alias("src")).agg(F.lit(True).alias("is_target"))
         # Every id once: its out-links if it has any, and whether anything links to it.
-        nodes = degrees.join(targets, "src", "full").repartition(self.partitions, "src")
+        nodes = degrees.join(targets, "src", "full").repartition(node_partitions, "src")
         nodes = self._keep(nodes)
         # One pass over the node table fills the cache and gives every total.
         stats = nodes.agg(
@@ -96,6 +101,9 @@ class LinkGraph:
         )
         self.num_pairs = int(stats["pairs"])
         self.num_edges = int(stats["edges"])
+        self.partitions = num_partitions or max(
+            node_partitions, math.ceil(self.num_pairs / LINKS_PER_PARTITION)
+        )
 
         if num_nodes is None:
             num_nodes = int(stats["ids"])

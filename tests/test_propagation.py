@@ -126,3 +126,27 @@ def test_step_from_final_ranks_matches_brute_force(spark, name):
     final = pagerank(edges, 2, n)
     got = as_dict(pagerank_step(edges, final))
     assert_ranks(got, brute_step(edge_list(spec), expected[2]))
+
+
+def test_link_partitions_grow_with_the_links(spark, monkeypatch):
+    from rankloom.plans import propagation
+
+    spec, n, expected = GOLDEN["everything"]
+    monkeypatch.setattr(propagation, "LINKS_PER_PARTITION", 1)
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        graph = LinkGraph(edges_frame(spark, spec), n)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+    try:
+        # Seven edge lines fold into six distinct links, one partition each.
+        assert graph.num_pairs == 6
+        assert graph.partitions == 6
+        assert graph.links.rdd.getNumPartitions() == 6
+        y = None
+        for _, _, y in graph.iterate(3):
+            pass
+        assert_ranks(as_dict(y), expected[3])
+    finally:
+        graph.release()
