@@ -15,7 +15,8 @@ Plan, per the scale the job is built for:
   counted and checked before it is broadcast.  The rank of a split source is
   replicated once per bucket, so no task ever holds a hub's whole fan-out.
 * The folded, salted links carry their source's out-degree and are
-  hash-partitioned on ``(src, salt)`` once and persisted.  Roots send the
+  hash-partitioned on ``(src, salt)`` once and persisted, in as many
+  partitions as keep about ``LINKS_PER_PARTITION`` links per task.  Roots send the
   same amount every iteration, so their inflow per target is computed once.
   An iteration then shuffles only ``y_k`` (node-sized) to meet the links and
   sums shares by target with map-side partial aggregation, which absorbs
