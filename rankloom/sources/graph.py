@@ -10,7 +10,7 @@ opaque strings compared byte for byte (``#`` is an ordinary id).
 A body line with fewer than two tokens is malformed.  By default reading fails
 when such a line would drop data; trailing blank lines are harmless.  With
 ``on_malformed="truncate"`` the edges stop silently before the first malformed
-line, as the original file-based job did.
+line, for files whose tail is known to be junk.
 """
 
 from __future__ import annotations
