@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
 
 from rankloom.functions.text import first_two_tokens, has_token, has_two_tokens
 from rankloom.runtime import GraphDataError
@@ -119,21 +120,24 @@ def read_graph(
         raise ValueError("on_malformed must be 'error' or 'truncate'")
     header = header or read_graph_header(lines)
     src, dst, _ = first_two_tokens(F.col("text"))
-    # Nothing is cached: column pruning leaves the validation pass below with
-    # two regex tests per line and no token arrays, and the consumer of the
-    # edges splits each line once in its own scan.  Storage memory stays free
-    # for the tables the rank jobs do keep.
-    parsed = lines.filter(F.col("line_no") > F.lit(header.second_line)).select(
-        "line_no",
-        src.alias("src"),
-        dst.alias("dst"),
-        has_two_tokens(F.col("text")).alias("is_edge"),
-        has_token(F.col("text")).alias("nonblank"),
+    # The body is parsed once and kept: the validation pass below fills the
+    # cache, and every later use of the edges reads the parsed columns.
+    parsed = (
+        lines.filter(F.col("line_no") > F.lit(header.second_line))
+        .select(
+            "line_no",
+            src.alias("src"),
+            dst.alias("dst"),
+            has_two_tokens(F.col("text")).alias("is_edge"),
+            has_token(F.col("text")).alias("nonblank"),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     first_bad, last_nonblank = _malformed_bounds(parsed)
     edges = parsed
     if first_bad is not None:
         if on_malformed == "error" and last_nonblank is not None and last_nonblank >= first_bad:
+            parsed.unpersist()
             raise GraphDataError(f"malformed edge line at line_no {first_bad}")
         # Every line before the first malformed one is an edge; in error mode
         # everything after it is blank.
