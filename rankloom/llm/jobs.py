@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankloom.llm import decontamination, exact_dedup, language, near_dedup, packing
+from rankloom.llm import decontamination, exact_dedup, language, licenses, near_dedup, packing, token_files, warc
+from rankloom.runtime import scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,3 +47,27 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1
     )
     return packing.with_ids_checksum(pieces)
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and templates found in every document."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def token_files_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the documents' token ids to binary files and list the documents read back from them."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(
+        _table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=0
+    )
+    read = packing.with_ids_checksum(token_files.read_token_files(spark, path))
+    return token_files.with_global_starts(read).withColumnRenamed("id", "doc_id").select(
+        "doc_id", "start", "n_tokens", "ids_crc32"
+    )
+
+
+def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages and list the records read back from the archives."""
+    path = scratch_path(spark, "warc")
+    warc.write_warc(_table(spark, tables_dir, "pages"), path)
+    return warc.read_warc(spark, path).drop("url", "html")
