@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankloom.llm import decontamination, exact_dedup, language, licenses, near_dedup, packing, token_files, warc
+from rankloom.llm import decontamination, exact_dedup, language, licenses, near_dedup, packing, quality, token_files, warc
 from rankloom.runtime import scratch_path
 
 
@@ -41,6 +41,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify_languages(_table(spark, tables_dir, "documents"))
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's text quality and say which are kept; no labels are used."""
+    return quality.score_quality(_table(spark, tables_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 4096 tokens, with a checksum of its ids."""
     pieces = packing.pack_documents(
