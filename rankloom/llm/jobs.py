@@ -48,10 +48,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 4096 tokens, with a checksum of its ids."""
-    pieces = packing.pack_documents(
+    return packing.pack_documents(
         _table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1
-    )
-    return packing.with_ids_checksum(pieces)
+    ).drop("ids")
 
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def token_files_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(
         _table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=0
     )
-    read = packing.with_ids_checksum(token_files.read_token_files(spark, path))
+    read = token_files.read_token_files(spark, path, with_ids=False)
     return token_files.with_global_starts(read).withColumnRenamed("id", "doc_id").select(
         "doc_id", "start", "n_tokens", "ids_crc32"
     )

@@ -86,6 +86,7 @@ class _Window:
             "length": pa.array(lengths),
             "bin": pa.array(first_bin + bins),
             "place": pa.array(offsets),
+            "ids_crc32": pa.array([crc32(ids.tobytes()) for ids in self.ids], pa.int64()),
             "ids": tokens,
         }
         return pa.RecordBatch.from_pydict(columns)
@@ -95,13 +96,12 @@ def pack_partition(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
     encoder = text_encoder(definition)
-    end = np.array([end_id], np.uint32)
     next_bin = TaskContext.get().partitionId() << 36
     window = _Window()
     for batch in batches:
         id_type = batch.schema.field("id").type
-        for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-            window.add(doc_id, np.concatenate([encoder.ids(text.as_py()), end]), capacity)
+        for doc_id, ids in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text"), end_id)):
+            window.add(doc_id, ids, capacity)
             if window.size >= WINDOW_IDS:
                 yield window.packed(capacity, next_bin, id_type)
                 next_bin += len(window.ids)
@@ -128,8 +128,9 @@ def pack_documents(
 ) -> DataFrame:
     """Pack all documents into sequences of at most ``sequence_length`` tokens.
 
-    Returns ``id_column, piece, start, length, sequence_id, offset, ids``, one
-    row per piece.  A document is its token ids and ``end_id``; a null text
+    Returns ``id_column, piece, start, length, sequence_id, offset, ids_crc32,
+    ids``, one row per piece, with the checksum of its ids as little-endian
+    unsigned 32-bit integers.  A document is its token ids and ``end_id``; a null text
     counts as empty, so it has that one token.  Only documents longer than a
     sequence are cut, into full pieces and a last one that may be shorter.
     Pieces fill a sequence without gaps from offset 0.  Rows with a null or
@@ -146,7 +147,7 @@ def pack_documents(
     packed = stored_copy(
         docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text")).mapInArrow(
             lambda batches: pack_partition(batches, shared.value, end_id, sequence_length),
-            f"id {id_type}, piece int, start long, length long, bin long, place long, ids array<int>",
+            f"id {id_type}, piece int, start long, length long, bin long, place long, ids_crc32 long, ids array<int>",
         ),
         "packed-pieces",
     )
@@ -167,22 +168,6 @@ def pack_documents(
         "length",
         F.coalesce("new_bin", "bin").alias("sequence_id"),
         (F.col("place") + F.coalesce("shift", F.lit(0))).alias("offset"),
+        "ids_crc32",
         "ids",
     )
-
-
-def with_ids_checksum(pieces: DataFrame) -> DataFrame:
-    """Replace ``ids`` by ``ids_crc32``, their checksum as little-endian unsigned 32-bit integers."""
-
-    def checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index("ids")
-            ids = batch.column(at)
-            ends, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
-            sums = [crc32(values[low:high].tobytes()) for low, high in zip(ends[:-1], ends[1:])]
-            kept = batch.remove_column(at)
-            yield kept.append_column("ids_crc32", pa.array(sums, pa.int64()))
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name != "ids")
-    columns = [name for name in pieces.columns if name != "ids"]
-    return pieces.select(*columns, "ids").mapInArrow(checksums, f"{fields}, ids_crc32 long")

@@ -31,9 +31,9 @@ class MixedModel:
         self.rows = np.arange(blocks)
         self.context_rows = self.rows * CONTEXTS
         self.level_rows = self.rows * 8
-        self.guesses = [np.zeros(blocks * CONTEXTS, np.uint16) for _ in range(2)]
-        self.trust = [np.zeros(blocks * CONTEXTS, np.uint8) for _ in range(2)]
-        self.hits = [np.full(blocks * 8, start, np.int32) for start in (6000, 9000)]
+        #: For each context of orders 1 and 2 the id that last followed, and above it how often that guess came true.
+        self.cells = [np.zeros(blocks * CONTEXTS, np.uint32) for _ in range(2)]
+        self.hits = [np.full(blocks * 8, start, np.int64) for start in (6000, 9000)]
         self.counts = np.ones((blocks, 256), np.int32)
         self.previous = np.zeros(blocks, np.int64)
         self.before = np.zeros(blocks, np.int64)
@@ -43,9 +43,8 @@ class MixedModel:
         total = self.counts.sum(axis=1, keepdims=True)
         share = 1 + self.counts * 768 // total
         share[:, 0] += 1024 - share.sum(axis=1)
-        self.share = share.ravel().astype(np.int64)
         ends = np.cumsum(share, axis=1)
-        self.starts = (ends - share).ravel().astype(np.int64)
+        self.parts = ((ends - share).astype(np.int64) << 16 | share).ravel()
         self.slots = np.repeat(np.tile(np.arange(256, dtype=np.uint8), len(share)), share.ravel())
 
     def predict(self) -> None:
@@ -55,19 +54,21 @@ class MixedModel:
         one = self.context_rows + (self.previous * 40503 >> 4) % CONTEXTS
         two = self.context_rows + ((self.previous * 40503 ^ self.before * 30011) >> 4) % CONTEXTS
         self.at = one, two
-        self.guess = [table[at] for table, at in zip(self.guesses, self.at)]
-        self.level = [self.level_rows + table[at] for table, at in zip(self.trust, self.at)]
-        chance = [table[level] for table, level in zip(self.hits, self.level)]
-        self.weight2 = (chance[1] >> 6).astype(np.int64)
-        self.weight1 = (chance[0] * (1008 - self.weight2) >> 16) * (self.guess[0] != self.guess[1])
+        found = [table.take(at).astype(np.int64) for table, at in zip(self.cells, self.at)]
+        self.guess = [cell & 0xFFFF for cell in found]
+        self.trust = [cell >> 16 for cell in found]
+        self.level = [self.level_rows + trust for trust in self.trust]
+        self.chance = [table.take(level) for table, level in zip(self.hits, self.level)]
+        self.weight2 = self.chance[1] >> 6
+        self.weight1 = (self.chance[0] * (1008 - self.weight2) >> 16) * (self.guess[0] != self.guess[1])
         self.rest = 1024 - self.weight1 - self.weight2
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each id's part of the interval."""
         high, low = ids >> 8, ids & 255
-        at = self.rows * 256 + high
-        size = self.rest * self.share[at]
-        start = (1024 - self.rest << 18) + self.rest * (self.starts[at] << 8) + size * low
+        part = self.parts.take(self.rows * 256 + high)
+        size = self.rest * (part & 0xFFFF)
+        start = (1024 - self.rest << 18) + self.rest * (part >> 16 << 8) + size * low
         by_one = (ids == self.guess[0]) & (self.weight1 > 0)
         by_two = (ids == self.guess[1]) & (self.weight2 > 0)
         start = np.where(by_two, 0, np.where(by_one, self.weight2 << 18, start))
@@ -78,9 +79,9 @@ class MixedModel:
         """The ids whose parts of the interval hold ``points``."""
         mixed = points >> 18
         inside = np.maximum(points - (1024 - self.rest << 18), 0) // self.rest
-        high = self.slots[self.rows * 1024 + (inside >> 8)].astype(np.int64)
-        at = self.rows * 256 + high
-        ids = (high << 8) + (inside - (self.starts[at] << 8)) // self.share[at]
+        high = self.slots.take(self.rows * 1024 + (inside >> 8)).astype(np.int64)
+        part = self.parts.take(self.rows * 256 + high)
+        ids = (high << 8) + (inside - (part >> 16 << 8)) // (part & 0xFFFF)
         by_order = np.where(mixed < self.weight2, self.guess[1], self.guess[0])
         return np.where(mixed < 1024 - self.rest, by_order, ids)
 
@@ -88,12 +89,10 @@ class MixedModel:
         """Learn the ids that came."""
         for order in (0, 1):
             hit = ids == self.guess[order]
-            level, at = self.level[order], self.at[order]
-            chance = self.hits[order][level]
-            self.hits[order][level] = chance + ((hit * 60000 - chance) >> 5)
-            self.trust[order][at] = np.minimum(level - self.level_rows + 1, 7) * hit
-            self.guesses[order][at] = ids
-        self.counts[self.rows, ids >> 8] += 24
+            chance = self.chance[order]
+            self.hits[order][self.level[order]] = chance + ((hit * 60000 - chance) >> 5)
+            self.cells[order][self.at[order]] = ids | np.minimum(self.trust[order] + 1, 7) * hit << 16
+        self.counts.reshape(-1)[self.rows * 256 + (ids >> 8)] += 24
         self.before, self.previous = self.previous, ids
         self.step += 1
 
@@ -115,7 +114,7 @@ def encode(ids: np.ndarray) -> list[bytes]:
     blocks = len(lengths)
     if not blocks:
         return []
-    padded = np.zeros(blocks * BLOCK_IDS, np.int64)
+    padded = np.zeros(blocks * BLOCK_IDS, np.uint16)
     padded[: len(ids)] = ids
     steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK_IDS).T)
     words = np.zeros((blocks, BLOCK_IDS + 3), np.uint32)
@@ -132,7 +131,7 @@ def encode(ids: np.ndarray) -> list[bytes]:
             close(blocks - 1)
             model.keep(blocks - 1)
             low, width = low[:-1], width[:-1]
-        now = steps[step, : len(low)]
+        now = steps[step, : len(low)].astype(np.int64)
         model.predict()
         start, size = model.interval(now)
         unit = width >> U64(TOTAL_BITS)
@@ -160,13 +159,13 @@ def decode(coded: list[bytes], n: int) -> np.ndarray:
     lengths = _lengths(n)
     blocks = len(lengths)
     if not blocks:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint16)
     words = np.zeros((blocks, max(map(len, coded)) // 4 + 2), U64)
     for block, data in enumerate(coded):
         words[block, : len(data) // 4] = np.frombuffer(data, "<u4")
     point = words[:, 0] << U64(32) | words[:, 1]
     used, width = np.full(blocks, 2), np.full(blocks, 2**64 - 1, U64)
-    steps = np.zeros((BLOCK_IDS, blocks), np.int64)
+    steps = np.zeros((BLOCK_IDS, blocks), np.uint16)
     model = MixedModel(blocks)
     for step in range(lengths[0]):
         if step == lengths[-1] and blocks > 1:

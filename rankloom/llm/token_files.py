@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankloom.llm import range_coder
@@ -31,7 +31,7 @@ MAGIC, END_MARK = b"TIDS", "ENDT"
 HEADER = struct.Struct("<4s4I")
 BLOCK_HEADER = struct.Struct("<2I")
 #: Ids that a task gathers before it writes a group.
-GROUP_IDS = 12_000_000
+GROUP_IDS = 5_000_000
 
 
 class DamagedTokenFile(ValueError):
@@ -86,7 +86,6 @@ def decode_groups(content: bytes) -> Iterator[tuple[list[int | None], np.ndarray
 
 def encode_partition(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = text_encoder(definition)
-    end = np.array([end_id], np.uint32)
     doc_ids: list[int | None] = []
     tokens: list[np.ndarray] = []
     size = 0
@@ -95,10 +94,10 @@ def encode_partition(batches: Iterable[pa.RecordBatch], definition: str, end_id:
         return pa.RecordBatch.from_arrays([pa.array([encode_group(doc_ids, tokens)], pa.binary())], ["data"])
 
     for batch in batches:
-        for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
+        for doc_id, ids in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text"), end_id)):
             doc_ids.append(doc_id)
-            tokens.append(np.concatenate([encoder.ids(text.as_py()), end]))
-            size += len(tokens[-1])
+            tokens.append(ids)
+            size += len(ids)
             if size >= GROUP_IDS:
                 yield group()
                 doc_ids, tokens, size = [], [], 0
@@ -117,42 +116,54 @@ def write_token_files(
     """Write the token ids of all documents to the new folder ``path``, by ascending id.
 
     Each whole text is encoded and followed by ``end_id``.  A null text counts
-    as empty, null ids come first, rows of equal id follow each other in the
-    order of their texts, other columns are ignored.  Ids must be integers.
+    as empty, null ids come first, rows of equal id follow each other in an order
+    set by their texts, other columns are ignored.  Ids must be integers.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     ordered = (
         docs.select(F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text"))
-        .repartitionByRange("id", "text")
-        .sortWithinPartitions("id", "text")
+        .withColumn("mark", F.xxhash64("text"))
+        .repartitionByRange("id", "mark")
+        .sortWithinPartitions("id", "mark", "text")
+        .drop("mark")
     )
     groups = ordered.mapInArrow(lambda batches: encode_partition(batches, shared.value, end_id), "data binary")
     write_byte_files(groups, path, END_MARK)
 
 
-def documents_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def documents_of(batches: Iterable[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
     """Decode files; one row per document with its place in the file."""
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content")):
             start = 0
             for doc_ids, counts, ids in decode_groups(content.as_py()):
                 ends = np.cumsum(counts)
-                yield pa.RecordBatch.from_pydict({
+                coded = memoryview(ids.astype("<u4")).cast("B")
+                sums = [zlib.crc32(coded[4 * (end - n) : 4 * end]) for end, n in zip(ends.tolist(), counts.tolist())]
+                columns = {
                     "path": pa.array([path.as_py()] * len(doc_ids), pa.string()),
                     "id": pa.array(doc_ids, pa.int64()),
                     "start": pa.array(start + ends - counts),
                     "n_tokens": pa.array(counts),
-                    "ids": pa.ListArray.from_arrays(
-                        pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(ids.astype(np.int32))
-                    ),
-                })
+                    "ids_crc32": pa.array(sums, pa.int64()),
+                }
+                if with_ids:
+                    places = np.concatenate([[0], ends]).astype(np.int32)
+                    columns["ids"] = pa.ListArray.from_arrays(pa.array(places), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_pydict(columns)
                 start += int(counts.sum())
 
 
-def read_token_files(spark, path: str) -> DataFrame:
-    """The documents of a folder of token files: ``path, id, start, n_tokens, ids``; starts count within a file."""
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """The documents of a folder of token files: ``path, id, start, n_tokens, ids_crc32, ids``.
+
+    Starts count within a file; the checksum is that of the ids as
+    little-endian unsigned 32-bit integers.  Files are decoded whole in any
+    case; without ``with_ids`` the ids themselves are left out.
+    """
+    fields = "path string, id long, start long, n_tokens long, ids_crc32 long"
     return read_byte_files(spark, path).mapInArrow(
-        documents_of, "path string, id long, start long, n_tokens long, ids array<int>"
+        lambda batches: documents_of(batches, with_ids), f"{fields}, ids array<int>" if with_ids else fields
     )
 
 

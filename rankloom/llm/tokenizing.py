@@ -4,31 +4,54 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words remembered by one encoder before it starts anew (about 100 MB).
-REMEMBERED_WORDS = 500_000
+#: Words remembered by one encoder, and as many older ones (together about 150 MB).
+REMEMBERED_WORDS = 400_000
+#: Longest word that is remembered.
+REMEMBERED_LENGTH = 100
+#: Bytes of text encoded at once; a longer text is encoded by itself.
+BLOCK_BYTES = 1 << 22
 #: Unicode white space, as the tokenizers' split patterns know it.
 SPACE = "\t-\r \x85\xa0  -     　"
 WORD_WITH_SPACE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+$")
+#: Latin letters, perhaps at the start of a line, followed by ASCII punctuation other than the apostrophe.
+WORD_WITH_MARKS = re.compile(r"(\n?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-&(-/:-@\[-`{-~]*)")
 STARTS_WITH_SPACE = re.compile(f"[{SPACE}]|$")
 
 
 class _Words(dict):
-    """Little-endian 32-bit ids of ``" " + word``, encoded when first asked for."""
+    """Little-endian 32-bit ids of ``" " + word``, encoded when first asked for; None if it is no unit of its own.
 
-    def __init__(self, encode) -> None:
-        self.encode = encode
+    A word that starts a line has the line feed in place of the blank.  Punctuation after a word is a unit of its own and encoded apart from it.
+    When the table is full, only words that are asked for again are kept.
+    """
 
-    def __missing__(self, word: str) -> bytes:
-        if STARTS_WITH_SPACE.match(word):
-            raise ValueError("white space runs are one unit")
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self.encode = encode
+        self.encode_marks = lru_cache(maxsize=10_000)(encode)
+        self.older: dict[str, bytes | None] = {}
+
+    def __missing__(self, word: str) -> bytes | None:
+        parts = WORD_WITH_MARKS.fullmatch(word)
+        if parts and parts[2]:
+            return self[parts[1]] + self.encode_marks(parts[2])
+        if word in self.older:
+            ids = self.older.pop(word)
+        else:
+            blank, rest = ("", word[1:]) if word.startswith("\n") else (" ", word)
+            ids = None if STARTS_WITH_SPACE.match(rest) else self.encode(blank + word)
         if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
-        ids = self[word] = self.encode(" " + word)
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = ids
         return ids
 
 
@@ -49,14 +72,42 @@ class TextEncoder:
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def ids(self, text: str) -> np.ndarray:
-        """Ids of ``text`` as unsigned 32-bit integers."""
-        first, *rest = text.split(" ")
-        try:
-            coded = b"".join([self._encode(first), *map(self.words.__getitem__, rest)])
-        except ValueError:
-            coded = b"".join(map(self._encode, WORD_WITH_SPACE.findall(text)))
-        return np.frombuffer(coded, "<u4")
+    def _encode_runs(self, text: str) -> bytes:
+        """Ids of a text with runs of white space, each of which belongs to the word after it."""
+        return b"".join(map(self._encode, WORD_WITH_SPACE.findall(text)))
+
+    def encode(self, texts: pa.StringArray, end_id: int) -> Iterator[np.ndarray]:
+        """Ids of each text and ``end_id``, as unsigned 32-bit integers."""
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // BLOCK_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+        for start, stop in zip(cuts, cuts[1:]):
+            if start < stop:
+                ids, ends = self._encode_block(texts.slice(start, stop - start))
+                yield from np.split(np.insert(ids, ends, end_id), ends[:-1] + np.arange(1, len(ends)))
+
+    def _encode_block(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts and where each text's ids end; every distinct word is looked up once."""
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        words = split.flatten().dictionary_encode()
+        coded = list(map(self.words.__getitem__, words.dictionary.to_pylist()))
+        unit = words.indices.to_numpy().astype(np.int64)
+        last = np.cumsum(pc.list_value_length(split).to_numpy())
+        first = np.concatenate([[0], last[:-1]])
+        opening = unit[first]
+        unit[first] = len(coded) + np.arange(len(texts))  # a text's first word has no blank before it
+        in_runs = np.array([ids is None for ids in coded] + [False] * len(texts))[unit]
+        odd = set(np.unique(np.searchsorted(last, np.flatnonzero(in_runs), "right")).tolist())
+        coded = [ids or b"" for ids in coded]
+        for place, word in enumerate(words.dictionary.take(pa.array(opening)).to_pylist()):
+            coded.append(self._encode_runs(texts[place].as_py()) if place in odd else self._encode(word))
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        starts = np.cumsum(sizes) - sizes
+        taken = sizes[unit]
+        for place in odd:  # encoded whole, in place of its first word
+            taken[first[place] + 1 : last[place]] = 0
+        ends = np.cumsum(taken)
+        ids = np.frombuffer(b"".join(coded), "<u4")[np.repeat(starts[unit] - ends + taken, taken) + np.arange(ends[-1])]
+        return ids, ends[last - 1]
 
 
 @lru_cache(maxsize=2)

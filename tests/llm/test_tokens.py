@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -37,7 +38,9 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name):
     @settings(max_examples=400, deadline=None)
     @given(st.text(st.sampled_from(list(SPACE.replace("-", "")) + list("  ab'sS9.!éΣ\x1ć你")), max_size=24))
     def check(text):
-        assert encoder.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        found = [ids.tolist() for ids in encoder.encode(pa.array([text, "a b.c, d", text]), 9)]
+        whole, other = (tokenizer.encode(t, add_special_tokens=False).ids + [9] for t in (text, "a b.c, d"))
+        assert found == [whole, other, whole]
 
     check()
 
@@ -94,7 +97,7 @@ def test_packed_sequences_are_gapless_and_hold_every_id(spark):
         ends = [0] + [offset + length for offset, length in sorted(places)]
         assert [offset for offset, _ in sorted(places)] == ends[:-1] and ends[-1] <= 4096
     assert len(sequences) <= sum(map(len, documents.values())) / 4096 + 2
-    sums = {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in packing.with_ids_checksum(packed).collect()}
+    sums = {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in packed.drop("ids").collect()}
     assert sums == {(p["doc_id"], p["piece"]): checksum(p["ids"]) for p in pieces}
     assert packing.pack_documents(docs.limit(0), tokenizer_file(WORD_BPE), end_id=1).collect() == []
 
