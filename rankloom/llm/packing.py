@@ -18,7 +18,7 @@ from rankloom.runtime import stored_copy
 
 SEQUENCE_LENGTH = 4096
 #: Token ids a task holds at once; it packs them, writes them and goes on.
-WINDOW_IDS = 16_000_000
+WINDOW_IDS = 3_000_000
 #: Partly filled sequences that one task joins in the last step.
 MERGED_TOGETHER = 50_000
 
@@ -78,7 +78,7 @@ class _Window:
         lengths = np.array([len(ids) for ids in self.ids], np.int64)
         bins, offsets = pack_lengths(lengths, capacity)
         ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(self.ids).astype(np.int32)))
+        tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(self.ids).view(np.int32)))
         columns = {
             "id": pa.array(self.doc_ids, id_type),
             "piece": pa.array(self.pieces, pa.int32()),
@@ -108,6 +108,8 @@ def pack_partition(
                 window = _Window()
     if window.size:
         yield window.packed(capacity, next_bin, id_type)
+    del window
+    pa.default_memory_pool().release_unused()  # the worker process outlives this task
 
 
 def merge_fills(frames: Iterable[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:

@@ -12,8 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words remembered by one encoder, and as many older ones (together about 150 MB).
-REMEMBERED_WORDS = 400_000
+#: Words remembered by one encoder, and as many older ones (together about 120 MB).
+REMEMBERED_WORDS = 300_000
 #: Longest word that is remembered.
 REMEMBERED_LENGTH = 100
 #: Bytes of text encoded at once; a longer text is encoded by itself.
