@@ -69,15 +69,15 @@ def _history(iterations: int) -> str:
 FILE_ITERATIONS = 10  # K declared in the graph file's header
 
 # Ranks of the edge table after three iterations, N counted from its ids.
-PAGERANK = _with(_PAIR_EDGES, _rank_chain(3)) + "SELECT node, r AS rank FROM y3"
+LINK_RANKS = _with(_PAIR_EDGES, _rank_chain(3)) + "SELECT node, r AS rank FROM y3"
 
 # Ranks of the graph file with its declared N and K.
-PAGERANK_FILE = _with(_FILE_EDGES, _rank_chain(FILE_ITERATIONS)) + (
+RANK_GRAPH_FILE = _with(_FILE_EDGES, _rank_chain(FILE_ITERATIONS)) + (
     f"SELECT node, r AS rank FROM y{FILE_ITERATIONS}"
 )
 
 # One more propagation of those ranks, with no carry-forward of unranked sources.
-PAGERANK_STEP = _with(_PAIR_EDGES, _rank_chain(3)) + """
+LINK_RANK_STEP = _with(_PAIR_EDGES, _rank_chain(3)) + """
 SELECT l.dst AS node, SUM(y3.r / l.out_degree) AS rank
 FROM links l JOIN y3 ON l.src = y3.node GROUP BY l.dst"""
 
@@ -329,9 +329,9 @@ INGEST_GRAPH_FILE = READ_GRAPH
 def statements() -> dict[str, str]:
     """Job name to DuckDB statement, for every job with an exact, ordered-or-keyed result."""
     return {
-        "pagerank": PAGERANK,
-        "pagerank_file": PAGERANK_FILE,
-        "pagerank_step": PAGERANK_STEP,
+        "link_ranks": LINK_RANKS,
+        "rank_graph_file": RANK_GRAPH_FILE,
+        "link_rank_step": LINK_RANK_STEP,
         "rank_history": RANK_HISTORY,
         "rank_history_file": RANK_HISTORY_FILE,
         "rank_mass_by_iteration": RANK_MASS_BY_ITERATION,

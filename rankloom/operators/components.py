@@ -50,3 +50,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = down.union(down.select(b.alias("a"), a.alias("b")))
         large = _toward_smallest(both, keep_larger_only=True)
         down = stored_copy(_toward_smallest(large, keep_larger_only=False), "links")
+
+
+def graph_islands(edges: DataFrame) -> DataFrame:
+    """``(node, island, island_nodes)`` for every id in ``edges (src, dst)``, whichever way its links point.
+
+    ``island`` is the smallest id, by bytes, that links lead to; a node that
+    only links to itself is an island of one.
+    """
+    parts = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    placed = nodes.join(parts, "node", "left").select("node", F.coalesce("component", "node").alias("island"))
+    sizes = placed.groupBy("island").agg(F.count("*").alias("island_nodes"))
+    return placed.join(sizes, "island").select("node", "island", "island_nodes")

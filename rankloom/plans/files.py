@@ -14,20 +14,21 @@ from pyspark.sql import functions as F
 
 from rankloom.operators.contributions import rank_contributions, sum_contributions
 from rankloom.operators.graph import build_adjacency
-from rankloom.plans.propagation import LinkGraph, pagerank
+from rankloom.plans.propagation import LinkGraph, link_ranks
 from rankloom.runtime import latest_version, mark_complete, next_version
 from rankloom.sources.graph import read_graph, write_graph
 from rankloom.sources.ranks import read_back_ranks, read_ranks, write_ranks
 from rankloom.sources.state import parse_state_lines, check_state, read_state_file, write_state
 
 
-def pagerank_file(lines: DataFrame, output_path: str, **options) -> DataFrame:
+def rank_graph_file(lines: DataFrame, output_path: str, on_malformed: str = "error", **options) -> DataFrame:
     """The whole ranking job: N and K from the header, ``y_K`` written as a result folder.
 
-    Returns the ranks read back from the written folder (``node, rank``).
+    ``on_malformed`` is that of :func:`read_graph`.  Returns the ranks read back
+    from the written folder (``node, rank``).
     """
-    header, edges = read_graph(lines)
-    ranks = pagerank(edges, header.num_iterations, header.num_nodes, **options)
+    header, edges = read_graph(lines, on_malformed)
+    ranks = link_ranks(edges, header.num_iterations, header.num_nodes, **options)
     write_ranks(ranks, output_path)
     return read_back_ranks(lines.sparkSession, output_path).select("node", "rank")
 
@@ -35,7 +36,7 @@ def pagerank_file(lines: DataFrame, output_path: str, **options) -> DataFrame:
 def graph_ranks(lines: DataFrame, **options) -> DataFrame:
     """``y_K`` of a graph line table with its declared N and K, without writing files."""
     header, edges = read_graph(lines)
-    return pagerank(edges, header.num_iterations, header.num_nodes, **options)
+    return link_ranks(edges, header.num_iterations, header.num_nodes, **options)
 
 
 def seed_state_file(lines: DataFrame, state_path: str) -> DataFrame:

@@ -238,7 +238,7 @@ class LinkGraph:
             yield k, x, y
 
 
-def pagerank(
+def link_ranks(
     edges: DataFrame,
     iterations: int,
     num_nodes: int | None = None,
@@ -261,7 +261,7 @@ def pagerank(
         graph.release()
 
 
-def pagerank_step(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+def link_rank_step(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """One propagation of ``ranks`` over ``edges`` (``x`` in, ``y`` out)."""
     graph = LinkGraph(edges.select("src", "dst"), num_nodes=1)
     try:

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from rankloom import operators as ops
 from rankloom.operators import profile, rank_reports, sketches
 from rankloom.plans import files, iteration_reports
-from rankloom.plans.propagation import pagerank as _pagerank
-from rankloom.plans.propagation import pagerank_step as _pagerank_step
+from rankloom.plans.propagation import link_ranks as _link_ranks
+from rankloom.plans.propagation import link_rank_step as _link_rank_step
 from rankloom.plans.propagation import rank_history as _rank_history
 from rankloom.runtime import scratch_path
 from rankloom.sources import graph as graph_src
 from rankloom.sources import ranks as ranks_src
 from rankloom.sources import state as state_src
+from rankloom.operators.components import graph_islands as graph_islands_of
 
 # Iterations used by the jobs over the edge table, which has no header.
 PAIRS_ITERATIONS = 3
@@ -69,7 +70,7 @@ def _file_ranks(spark, tables_dir):
 
 
 def _pairs_ranks(spark, tables_dir):
-    return _pagerank(_rank_pairs(spark, tables_dir), PAIRS_ITERATIONS)
+    return _link_ranks(_rank_pairs(spark, tables_dir), PAIRS_ITERATIONS)
 
 
 # -- graph file readers ------------------------------------------------------
@@ -197,17 +198,22 @@ def seed_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- ranking -------------------------------------------------------------------
 
 
-def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def link_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks of the edge table after three undamped iterations, N counted from its ids."""
     return _pairs_ranks(spark, tables_dir)
 
 
-def pagerank_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rank_graph_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The file job over the graph file: header N and K, result folder written and read back."""
-    return files.pagerank_file(_lines(spark, tables_dir), scratch_path(spark, "ranks"))
+    return files.rank_graph_file(_lines(spark, tables_dir), scratch_path(spark, "ranks"))
 
 
-def pagerank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
+def submit_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The command-line job over the graph file: the graph ends silently at its first malformed line."""
+    return files.rank_graph_file(_lines(spark, tables_dir), scratch_path(spark, "ranks"), "truncate")
+
+
+def link_rank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One further propagation of the edge table's three-iteration ranks over its edges.
 
     Every ranked node with out-links splits its rank evenly over them and the
@@ -215,7 +221,7 @@ def pagerank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     rank (the roots) send nothing.
     """
     pairs = _rank_pairs(spark, tables_dir)
-    return _pagerank_step(pairs, _pagerank(pairs, PAIRS_ITERATIONS))
+    return _link_rank_step(pairs, _link_ranks(pairs, PAIRS_ITERATIONS))
 
 
 def rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,14 +239,14 @@ def top_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_by_degree_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     header, edges = graph_src.read_graph(lines)
-    ranks = _pagerank(edges, header.num_iterations, header.num_nodes)
+    ranks = _link_ranks(edges, header.num_iterations, header.num_nodes)
     return rank_reports.rank_by_degree_band(ranks, ops.in_degrees(edges))
 
 
 def degree_rank_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     header, edges = graph_src.read_graph(lines)
-    ranks = _pagerank(edges, header.num_iterations, header.num_nodes)
+    ranks = _link_ranks(edges, header.num_iterations, header.num_nodes)
     return rank_reports.degree_rank_correlation(ranks, ops.in_degrees(edges))
 
 
@@ -248,6 +254,11 @@ def rank_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_reports.rank_by_host(_file_ranks(spark, tables_dir))
 
 
+def graph_islands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per node of the graph file, its island (the smallest id on it) and how many nodes that has."""
+    return graph_islands_of(_edges(spark, tables_dir))
+
+
 def rank_convergence_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per URL host of the graph file, the iteration from which its total rank stays put."""
     header, edges = _graph(spark, tables_dir)

@@ -67,12 +67,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the plain files directly inside folder ``path``, sorted."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile())
+def is_folder(spark: SparkSession, path: str) -> bool:
+    _, jpath, fs = _fs(spark, path)
+    return fs.getFileStatus(jpath).isDirectory()
 
 
 def _fs(spark: SparkSession, path: str):

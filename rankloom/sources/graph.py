@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
 
 from rankloom.functions.text import first_two_tokens, has_token, has_two_tokens
 from rankloom.runtime import GraphDataError
@@ -120,24 +119,19 @@ def read_graph(
         raise ValueError("on_malformed must be 'error' or 'truncate'")
     header = header or read_graph_header(lines)
     src, dst, _ = first_two_tokens(F.col("text"))
-    # The body is parsed once and kept: the validation pass below fills the
-    # cache, and every later use of the edges reads the parsed columns.
-    parsed = (
-        lines.filter(F.col("line_no") > F.lit(header.second_line))
-        .select(
-            "line_no",
-            src.alias("src"),
-            dst.alias("dst"),
-            has_two_tokens(F.col("text")).alias("is_edge"),
-            has_token(F.col("text")).alias("nonblank"),
-        )
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # The validation pass keeps two line numbers and nothing else; whoever uses
+    # the edges parses them in the same scan, so no copy of the graph stays cached.
+    parsed = lines.filter(F.col("line_no") > F.lit(header.second_line)).select(
+        "line_no",
+        src.alias("src"),
+        dst.alias("dst"),
+        has_two_tokens(F.col("text")).alias("is_edge"),
+        has_token(F.col("text")).alias("nonblank"),
     )
     first_bad, last_nonblank = _malformed_bounds(parsed)
     edges = parsed
     if first_bad is not None:
         if on_malformed == "error" and last_nonblank is not None and last_nonblank >= first_bad:
-            parsed.unpersist()
             raise GraphDataError(f"malformed edge line at line_no {first_bad}")
         # Every line before the first malformed one is an edge; in error mode
         # everything after it is blank.
@@ -164,8 +158,9 @@ def read_graph_file(
     spark: SparkSession, path: str, on_malformed: str = "error"
 ) -> tuple[GraphHeader, DataFrame]:
     """Read a graph text file from any Hadoop-compatible path."""
-    from rankloom.sources.lines import text_lines
+    from rankloom.sources.lines import require_single_file, text_lines
 
+    require_single_file(spark, path)
     return read_graph(text_lines(spark, path), on_malformed)
 
 
@@ -175,6 +170,7 @@ def write_graph(edges: DataFrame, path: str, iterations: int) -> tuple[DataFrame
     A row whose id is empty, null or holds ASCII whitespace cannot be written
     and is returned as rejected instead.  N counts the distinct ids of the
     written rows.  The file is a single text file; an existing path is refused.
+    The rows left out are stored as a table in ``<path>-rejected``.
     Returns ``(written_lines, rejected_rows)``: the lines as
     ``(line_no, text)`` with 0-based positions, and the rows left out.
     """
@@ -193,9 +189,9 @@ def write_graph(edges: DataFrame, path: str, iterations: int) -> tuple[DataFrame
 
     if path_exists(spark, path):
         raise FileExistsError(f"{path} already exists")
-    flagged = edges.select("src", "dst", ok.alias("ok")).persist()
+    flagged = edges.select("src", "dst", ok.alias("ok"))
     written = flagged.filter("ok").select("src", "dst")
-    rejected = flagged.filter(~F.col("ok")).select("src", "dst")
+    flagged.filter(~F.col("ok")).select("src", "dst").write.parquet(f"{path}-rejected")
     num_edges = written.count()
     num_nodes = (
         written.select(F.col("src").alias("id"))
@@ -203,13 +199,17 @@ def write_graph(edges: DataFrame, path: str, iterations: int) -> tuple[DataFrame
         .distinct()
         .count()
     )
-    head = spark.createDataFrame([(f"{num_nodes} {num_edges}",), (str(iterations),)], "text STRING")
-    body = written.select(F.concat_ws(" ", "src", "dst").alias("text"))
-    # A single text file: coalescing a union keeps its partitions in order, so
-    # the header comes first.  The final write is one task by the nature of
-    # a single file; the counting and formatting before it are parallel.
-    head.union(body).coalesce(1).write.mode("errorifexists").text(path)
-    flagged.unpersist()
+    head = f"{num_nodes} {num_edges}\n{iterations}"
+    # The format is one text file, so one task writes it, and that task puts the
+    # header before the first line it gets; counting and formatting are parallel.
+    first = F.monotonically_increasing_id() == 0
+    body = written.select(F.concat_ws(" ", "src", "dst").alias("text")).coalesce(1)
+    if num_edges:
+        body = body.select(F.when(first, F.concat(F.lit(f"{head}\n"), "text")).otherwise(F.col("text")).alias("text"))
+    else:
+        body = spark.createDataFrame([(head,)], "text STRING").coalesce(1)
+    body.write.mode("errorifexists").text(path)
+    rejected = spark.read.schema("src STRING, dst STRING").parquet(f"{path}-rejected")
     lines = folder_lines(spark, path).select("line_no", "text")
     return lines, rejected
 

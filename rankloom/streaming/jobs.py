@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.text import first_two_tokens, parse_rank, tokens
-from rankloom.runtime import scratch_path
+from rankloom.runtime import is_folder, scratch_path
 from rankloom.streaming.batch_log import BatchLog
 
 EDGE_ROWS = "line_no BIGINT, src STRING, dst STRING"
@@ -153,14 +153,16 @@ def _start(df: DataFrame, sink, checkpoint: str, trigger=None, mode: str = "upda
 
 
 def _stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A stored table read as a stream of its files (one file per micro-batch)."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
-    )
+    """A stored table read as a stream of its files (one file per micro-batch).
+
+    Streams read folders: a table that is a folder is read itself, one that is
+    a single file through the folder that holds it.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    files = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", 1)
+    if is_folder(spark, path):
+        return files.parquet(path)
+    return files.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def _run(handles) -> None:

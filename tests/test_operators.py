@@ -5,7 +5,7 @@ from graphs import GOLDEN, edges_frame
 from pyspark.sql import functions as F
 
 from rankloom import operators as ops
-from rankloom.plans.propagation import pagerank_step
+from rankloom.plans.propagation import link_rank_step
 
 EIGHTH = 1 / 8
 
@@ -62,7 +62,7 @@ def test_state_contributions_and_merge(spark, f8):
     assert rows(merged) == [("A", 7 / 32), ("B", 1 / 16), ("R", 1 / 8), ("Z", 3 / 32)]
     again = ops.attach_ranks(ops.build_adjacency(f8), merged)
     assert rows(again) == [("A", 7 / 32, ["A", "B", "B", "Z"]), ("B", 1 / 16, ["A", "Z"]), ("R", 1 / 8, ["A"])]
-    flat = {r.node: r.rank for r in pagerank_step(f8, ops.seed_ranks(f8, 8)).collect()}
+    flat = {r.node: r.rank for r in link_rank_step(f8, ops.seed_ranks(f8, 8)).collect()}
     assert all(math.isclose(flat[n], v) for n, v in rows(step))
 
 

@@ -5,7 +5,7 @@ import pytest
 from graphs import GOLDEN, edges_frame
 from pyspark.sql import functions as F
 
-from rankloom.plans.propagation import LinkGraph, pagerank, pagerank_step, rank_history
+from rankloom.plans.propagation import LinkGraph, link_ranks, link_rank_step, rank_history
 
 
 def as_dict(df):
@@ -22,41 +22,41 @@ def assert_ranks(got: dict, want: dict):
 @pytest.mark.parametrize("k", [1, 2, 3])
 def test_golden_graph(spark, name, k):
     spec, n, expected = GOLDEN[name]
-    assert_ranks(as_dict(pagerank(edges_frame(spark, spec), k, n)), expected[k])
+    assert_ranks(as_dict(link_ranks(edges_frame(spark, spec), k, n)), expected[k])
 
 
 @pytest.mark.parametrize("name", ["everything", "ordinary", "loop_and_copy"])
 def test_split_sources_give_same_ranks(spark, name):
     spec, n, expected = GOLDEN[name]
-    got = pagerank(edges_frame(spark, spec), 3, n, split_threshold=1, num_partitions=3)
+    got = link_ranks(edges_frame(spark, spec), 3, n, split_threshold=1, num_partitions=3)
     assert_ranks(as_dict(got), expected[3])
 
 
 def test_lineage_cut_less_often_gives_same_ranks(spark):
     spec, n, expected = GOLDEN["everything"]
-    got = pagerank(edges_frame(spark, spec), 3, n, checkpoint_every=2)
+    got = link_ranks(edges_frame(spark, spec), 3, n, checkpoint_every=2)
     assert_ranks(as_dict(got), expected[3])
 
 
 def test_zero_iterations_return_seed(spark):
-    got = as_dict(pagerank(edges_frame(spark, "A>B"), 0, 2))
+    got = as_dict(link_ranks(edges_frame(spark, "A>B"), 0, 2))
     assert got == {"A": 0.5}
 
 
 def test_node_count_defaults_to_distinct_ids(spark):
     spec, _, expected = GOLDEN["ordinary"]
-    assert_ranks(as_dict(pagerank(edges_frame(spark, spec), 2)), expected[2])
+    assert_ranks(as_dict(link_ranks(edges_frame(spark, spec), 2)), expected[2])
 
 
 def test_empty_graph_gives_no_rows(spark):
     empty = spark.createDataFrame([], "src STRING, dst STRING")
-    assert pagerank(empty, 3).count() == 0
+    assert link_ranks(empty, 3).count() == 0
 
 
 def test_null_ids_are_rejected(spark):
     bad = spark.createDataFrame([("A", None)], "src STRING, dst STRING")
     with pytest.raises(ValueError):
-        pagerank(bad, 1)
+        link_ranks(bad, 1)
 
 
 def test_history_matches_final_ranks(spark):
@@ -69,7 +69,7 @@ def test_history_matches_final_ranks(spark):
 def test_single_step_from_any_vector(spark):
     spec, n, expected = GOLDEN["everything"]
     seed = spark.createDataFrame([("A", 1 / 8), ("B", 1 / 8), ("R", 1 / 8)], "node STRING, rank DOUBLE")
-    assert_ranks(as_dict(pagerank_step(edges_frame(spark, spec), seed)), expected[1])
+    assert_ranks(as_dict(link_rank_step(edges_frame(spark, spec), seed)), expected[1])
 
 
 def test_long_run_keeps_plan_small(spark):
@@ -101,7 +101,7 @@ def test_no_python_in_the_iteration_plan(spark):
 
 def test_exact_fractions_for_reference(spark):
     spec, n, expected = GOLDEN["root_adds_rank"]
-    got = as_dict(pagerank(edges_frame(spark, spec), 3, n))
+    got = as_dict(link_ranks(edges_frame(spark, spec), 3, n))
     assert Fraction(got["B"]).limit_denominator(1000) == expected[3]["B"]
 
 
@@ -123,8 +123,8 @@ def test_step_from_final_ranks_matches_brute_force(spark, name):
 
     spec, n, expected = GOLDEN[name]
     edges = edges_frame(spark, spec)
-    final = pagerank(edges, 2, n)
-    got = as_dict(pagerank_step(edges, final))
+    final = link_ranks(edges, 2, n)
+    got = as_dict(link_rank_step(edges, final))
     assert_ranks(got, brute_step(edge_list(spec), expected[2]))
 
 

@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rankloom.plans.files import pagerank_file, rank_history_file, seed_state_file
+from rankloom.plans.files import rank_graph_file, rank_history_file, seed_state_file
 from rankloom.runtime import GraphDataError
 from rankloom.sources.graph import read_graph, read_graph_file, read_graph_header, write_graph
 from rankloom.sources.lines import folder_lines, text_lines
@@ -27,7 +27,7 @@ def edges_of(spark, folder, text, **kw):
 def test_graph_file_to_result_folder(spark, scratch_dir):
     path = put(scratch_dir, "g.txt", "8 7\n1\nR A\nA A\nA B\nA B\nA Z\nB A\nB Z\n")
     out = os.path.join(scratch_dir, "out")
-    got = {r.node: r.rank for r in pagerank_file(text_lines(spark, path), out).collect()}
+    got = {r.node: r.rank for r in rank_graph_file(text_lines(spark, path), out).collect()}
     assert got == {"A": 0.21875, "B": 0.0625, "Z": 0.09375}
     parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
     text = "".join(open(os.path.join(out, p)).read() for p in parts)
@@ -77,7 +77,7 @@ def test_bad_headers_fail(spark, scratch_dir, text):
 def test_zero_iterations_give_the_seed(spark, scratch_dir):
     path = put(scratch_dir, "g.txt", "2 1\n0\nA B\n")
     out = os.path.join(scratch_dir, "out")
-    got = {r.node: r.rank for r in pagerank_file(text_lines(spark, path), out).collect()}
+    got = {r.node: r.rank for r in rank_graph_file(text_lines(spark, path), out).collect()}
     assert got == {"A": 0.5}
 
 
