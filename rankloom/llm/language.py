@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankloom.llm.rows import release_memory
+
 #: Hash buckets of the character 1- to 3-grams.
 BUCKETS = 1 << 14
 #: Characters hashed at once, so that memory stays bounded for very long texts.
@@ -42,6 +44,7 @@ def document_frequencies(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFram
         for text in frame["text"]:
             seen += ngram_counts(text) > 0
         texts += len(frame)
+        release_memory()
     yield pd.DataFrame({"bucket": np.arange(-1, BUCKETS), "n": np.concatenate([[texts], seen])})
 
 
@@ -175,6 +178,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: Column) -> Col
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
+        release_memory()
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     return predicted(text)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from rankloom.llm.rows import document_key, rows_with_key, small_batches, text_or_empty
+from rankloom.llm.rows import document_key, release_memory, rows_with_key, text_or_empty
 from rankloom.operators.components import connected_components
 from rankloom.runtime import stored_copy
 
@@ -47,6 +47,7 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 def simhash_column(text: Column, shingle_words: int) -> Column:
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
+        release_memory()
         return pd.Series([simhash(text, shingle_words) for text in texts], dtype="int64")
 
     return fingerprints(text)
@@ -187,15 +188,14 @@ def near_duplicates(
 
     Equal fingerprints meet first, so a group of copies costs one row in the search.
     """
-    with small_batches(docs.sparkSession):
-        prints = stored_copy(
-            docs.select(
-                F.col(id_column).alias("id"),
-                simhash_column(text_or_empty(text_column), shingle_words).alias("fingerprint"),
-                document_key(id_column, text_column).alias("document_key"),
-            ),
-            "fingerprints",
-        )
+    prints = stored_copy(
+        docs.select(
+            F.col(id_column).alias("id"),
+            simhash_column(text_or_empty(text_column), shingle_words).alias("fingerprint"),
+            document_key(id_column, text_column).alias("document_key"),
+        ),
+        "fingerprints",
+    )
     distinct = stored_copy(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
     parts = connected_components(fingerprint_links(distinct, max_distance)).select(
         F.col("node").alias("fingerprint"), "component"

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.llm.rows import small_batches, small_side, text_or_empty
+from rankloom.llm.rows import release_memory, small_side, text_or_empty
 from rankloom.llm.tokenizing import read_definition, text_encoder
 from rankloom.runtime import stored_copy
 
@@ -109,7 +109,7 @@ def pack_partition(
     if window.size:
         yield window.packed(capacity, next_bin, id_type)
     del window
-    pa.default_memory_pool().release_unused()  # the worker process outlives this task
+    release_memory()
 
 
 def merge_fills(frames: Iterable[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
@@ -146,14 +146,13 @@ def pack_documents(
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(read_definition(tokenizer_path))
     id_type = docs.schema[id_column].dataType.simpleString()
-    with small_batches(spark):
-        packed = stored_copy(
-            docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text")).mapInArrow(
-                lambda batches: pack_partition(batches, shared.value, end_id, sequence_length),
-                f"id {id_type}, piece int, start long, length long, bin long, place long, ids_crc32 long, ids array<int>",
-            ),
-            "packed-pieces",
-        )
+    packed = stored_copy(
+        docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text")).mapInArrow(
+            lambda batches: pack_partition(batches, shared.value, end_id, sequence_length),
+            f"id {id_type}, piece int, start long, length long, bin long, place long, ids_crc32 long, ids array<int>",
+        ),
+        "packed-pieces",
+    )
     fills = stored_copy(packed.groupBy("bin").agg(F.sum("length").alias("fill")), "sequence-fills")
     smallest = fills.agg(F.min("fill")).first()[0] or 0
     loose = fills.filter(F.col("fill") <= sequence_length - smallest)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows of at most three short columns that may be sent to every executor (tens of megabytes).
@@ -38,13 +36,6 @@ def rows_with_key(docs: DataFrame, keys: DataFrame, id_column: str, text_column:
     return keyed.join(wanted, "__document_key", "left_semi").dropDuplicates(["__document_key"]).drop("__document_key")
 
 
-@contextmanager
-def small_batches(spark: SparkSession, rows: int = 2000) -> Iterator[None]:
-    """Send at most ``rows`` texts to a Python worker at once, so that long ones fit its memory."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(rows))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def release_memory() -> None:
+    """Give freed Arrow memory back to the system; Python workers live on between tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
