@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankloom.llm import decontamination, exact_dedup, language, licenses, near_dedup, packing, quality, token_files, warc
+from rankloom.llm import decontamination, exact_dedup, language, licenses, line_dedup, near_dedup, packing, quality, token_files, warc
 from rankloom.runtime import scratch_path
 
 
@@ -24,6 +24,11 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents")).drop("document_key")
 
 
+def similar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the documents, the group of similar lines it is in, and whether it stays."""
+    return line_dedup.repeated_lines(_table(spark, tables_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents")).drop("document_key")
