@@ -31,7 +31,7 @@ def similar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents")).drop("document_key")
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents")).drop("component", "document_key")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -178,8 +178,8 @@ def near_duplicates(
 ) -> DataFrame:
     """Group the rows of ``docs`` whose SimHash fingerprints are linked.
 
-    Returns ``id_column, fingerprint, component_id, document_key``, one row
-    per input row.  Fingerprints (16 hex digits) are linked at ``max_distance``
+    Returns ``id_column, fingerprint, component_id, component, document_key``, one
+    row per input row.  ``component`` names the group itself, as one id may stand in several groups.  Fingerprints (16 hex digits) are linked at ``max_distance``
     differing bits or fewer, and ``component_id`` is the smallest id reachable
     over links, the row's own included; it is null only if no row of the group
     has an id.  Null and empty texts have fingerprint zero and are linked like
@@ -202,11 +202,12 @@ def near_duplicates(
     )
     linked = distinct.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = linked.join(smallest, "component").select("fingerprint", "component_id")
+    labels = linked.join(smallest, "component").select("fingerprint", "component_id", "component")
     return prints.join(labels, "fingerprint").select(
         F.col("id").alias(id_column),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         "component_id",
+        "component",
         "document_key",
     )
 
@@ -215,6 +216,5 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     """One row of every group of ``near_duplicates``, with all its columns: the one of the smallest id."""
     groups = near_duplicates(docs, id_column, text_column)
     first = F.min(F.struct(F.col(id_column).isNull(), F.col(id_column), F.col("document_key"))).alias("first")
-    group = F.coalesce(F.col("component_id").cast("string"), F.col("fingerprint"))
-    kept = groups.groupBy(group).agg(first).select("first.document_key")
+    kept = groups.groupBy("component").agg(first).select("first.document_key")
     return rows_with_key(docs, kept, id_column, text_column)

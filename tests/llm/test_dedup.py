@@ -109,6 +109,16 @@ def test_near_duplicates_group_and_drop(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_groups_that_share_an_id_or_have_none_are_dropped_apart(spark):
+    one, two = WORDS * 40, "quite another text about other things " * 40
+    bare = " ".join(map(str, range(200)))
+    assert near_dedup.simhash(bare) != near_dedup.simhash(f"{bare} 200")
+    rows = [(1, one), (1, two), (2, one), (3, two), (None, bare), (None, f"{bare} 200")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_dedup.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and {(1, one), (1, two)} < set(kept)
+
+
 def test_components_of_a_long_chain_and_odd_links(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 99), (100, 100), (None, 3), (200, 200)]
     links = spark.createDataFrame(chain, "a long, b long")
