@@ -201,9 +201,10 @@ def write_graph(edges: DataFrame, path: str, iterations: int) -> tuple[DataFrame
     )
     head = f"{num_nodes} {num_edges}\n{iterations}"
     # The format is one text file, so one task writes it, and that task puts the
-    # header before the first line it gets; counting and formatting are parallel.
+    # header before the first line it gets.  The shuffle before it keeps reading,
+    # filtering and formatting parallel.
     first = F.monotonically_increasing_id() == 0
-    body = written.select(F.concat_ws(" ", "src", "dst").alias("text")).coalesce(1)
+    body = written.select(F.concat_ws(" ", "src", "dst").alias("text")).repartition(1)
     if num_edges:
         body = body.select(F.when(first, F.concat(F.lit(f"{head}\n"), "text")).otherwise(F.col("text")).alias("text"))
     else:

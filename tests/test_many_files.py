@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from rankloom import __main__ as command
 from rankloom import queries
@@ -60,6 +62,13 @@ def test_written_graph_starts_with_its_header(spark, tables, scratch_dir):
     assert [r["text"] for r in empty.orderBy("line_no").collect()] == ["0 0", "1"]
 
 
+def test_graph_lines_are_made_in_many_tasks(spark, scratch_dir):
+    task = F.udf(lambda _: str(TaskContext.get().partitionId())).asNondeterministic()
+    edges = spark.range(0, 8, 1, 4).select(task("id").alias("src"), F.lit("x").alias("dst"))
+    lines, _ = write_graph(edges, os.path.join(scratch_dir, "graph"), 1)
+    assert {r["text"] for r in lines.filter("line_no > 1").collect()} == {"0 x", "1 x", "2 x", "3 x"}
+
+
 def test_lines_of_many_small_files_have_their_own_numbers(spark, scratch_dir):
     path = os.path.join(scratch_dir, "ranks")
     write_ranks(spark.range(2000).selectExpr("cast(id as string) node", "id / 8 rank").repartition(16), path)
