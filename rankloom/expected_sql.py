@@ -44,6 +44,12 @@ def _rank_chain(iterations: int) -> str:
         "links AS (SELECT src, dst, out_degree FROM edges JOIN deg USING (src))",
         "x0 AS (SELECT src AS node, CAST(1 AS DOUBLE) / (SELECT num_nodes FROM head) AS r FROM deg)",
     ]
+    return ",\n".join([*parts, _steps(iterations)])
+
+
+def _steps(iterations: int) -> str:
+    """CTEs y1, x1, ..., y_K, x_K from ``links`` and ``x0``."""
+    parts = []
     for k in range(1, iterations + 1):
         parts.append(
             f"y{k} AS (SELECT dst AS node, SUM(r / out_degree) AS r "
@@ -283,6 +289,89 @@ SELECT dst AS node, SUM(contribution) AS rank FROM c GROUP BY dst"""
 
 ITERATE_STATE_FILE = SUM_CONTRIBUTIONS
 
+READ_STATE = _with(_STATE) + "SELECT node, rank, outlinks FROM state"
+
+WRITE_STATE = _with(_STATE) + "SELECT node, rank, list_sort(outlinks) AS outlinks FROM state"
+
+# Of a node on several lines the last one counts, by file name and line number.
+_OLD_RANKS = f"""
+rl AS (SELECT file, line_no, {_TOKENS.format(col="text")} AS t FROM rank_lines),
+old AS (SELECT t[1] AS node, arg_max(CAST(t[2] AS DOUBLE), (file, line_no)) AS rank FROM rl GROUP BY 1)"""
+
+READ_RANKS = _with(_OLD_RANKS) + "SELECT node, rank FROM old"
+
+WRITE_RANKS = _with(_OLD_RANKS) + """
+SELECT row_number() OVER (ORDER BY node) - 1 AS position, node, rank FROM old"""
+
+_NEW_RANKS = """
+c AS (SELECT unnest(outlinks) AS dst, rank / len(outlinks) AS contribution FROM state WHERE len(outlinks) > 0),
+new AS (SELECT dst AS node, SUM(contribution) AS rank FROM c GROUP BY dst)"""
+
+MERGE_RANKS = _with(_STATE, _OLD_RANKS, _NEW_RANKS) + """
+SELECT node, COALESCE(new.rank, old.rank) AS rank FROM old FULL JOIN new USING (node)"""
+
+STATE_GRAPH_PROFILE = _with(_STATE) + """
+, entries AS (SELECT node, unnest(outlinks) AS dst FROM state)
+SELECT COUNT(*) AS lines, CAST(SUM(len(outlinks)) AS BIGINT) AS links,
+       COUNT(*) FILTER (WHERE len(outlinks) = 0) AS empty_lines,
+       (SELECT COUNT(DISTINCT dst) FROM entries) AS targets,
+       (SELECT COUNT(DISTINCT dst) FROM entries WHERE dst NOT IN (SELECT node FROM state)) AS missing_targets,
+       (SELECT COUNT(DISTINCT node) FROM state WHERE node NOT IN (SELECT dst FROM entries)) AS unlinked,
+       (SELECT COUNT(*) FROM entries WHERE node = dst) AS self_links,
+       SUM(rank) AS rank_total, MAX(len(outlinks)) AS max_degree
+FROM state"""
+
+# Five more steps from the saved ranks; a node on several lines has all their links.
+RESUME_RANK_RUN = _with(
+    _STATE,
+    """edges AS (SELECT node AS src, unnest(outlinks) AS dst FROM state)""",
+    "deg AS (SELECT src, COUNT(*) AS out_degree FROM edges GROUP BY src)",
+    "links AS (SELECT src, dst, out_degree FROM edges JOIN deg USING (src))",
+    "x0 AS (SELECT node, arg_max(rank, line_no) AS r FROM state GROUP BY node)",
+    _steps(5),
+) + "SELECT node, r AS rank FROM y5"
+
+_GROWN = """
+old_edges AS (SELECT src, dst FROM edges),
+all_edges AS (SELECT src, dst FROM old_edges UNION ALL SELECT src, dst FROM link_pairs),
+old_ids AS (SELECT src AS node FROM old_edges UNION SELECT dst FROM old_edges),
+new_ids AS (SELECT src AS node FROM link_pairs UNION SELECT dst FROM link_pairs)"""
+
+RERANK_WITH_NEW_LINKS = _with(_FILE_EDGES, _GROWN) + f"""
+, before AS (
+  WITH {_rank_chain(FILE_ITERATIONS)} SELECT node, r FROM y{FILE_ITERATIONS}),
+after AS (
+  WITH edges AS (SELECT src, dst FROM all_edges),
+  grown AS (SELECT num_nodes + (SELECT COUNT(*) FROM new_ids WHERE node NOT IN (SELECT node FROM old_ids))
+            AS num_nodes FROM head),
+  {_rank_chain(FILE_ITERATIONS).replace("FROM head", "FROM grown")} SELECT node, r FROM y{FILE_ITERATIONS})
+SELECT node, before.r AS old_rank, after.r AS new_rank FROM after LEFT JOIN before USING (node)"""
+
+RECRAWL_GRAPH = _with(_FILE_EDGES) + f"""
+, old_deg AS (SELECT src AS node, COUNT(*) AS n FROM edges GROUP BY src),
+now AS (SELECT src, dst FROM edges WHERE src NOT IN (SELECT src FROM link_pairs)
+        UNION ALL SELECT src, dst FROM link_pairs),
+new_deg AS (SELECT src AS node, COUNT(*) AS n FROM now GROUP BY src),
+ids AS (SELECT src AS node FROM edges UNION SELECT dst FROM edges UNION SELECT src FROM now UNION SELECT dst FROM now),
+after AS (
+  WITH edges AS (SELECT src, dst FROM now),
+  counted AS (SELECT COUNT(*) AS num_nodes FROM (SELECT src FROM now UNION SELECT dst FROM now)),
+  {_rank_chain(FILE_ITERATIONS).replace("FROM head", "FROM counted")} SELECT node, r FROM y{FILE_ITERATIONS})
+SELECT ids.node, COALESCE(old_deg.n, 0) AS old_links, COALESCE(new_deg.n, 0) AS new_links, after.r AS rank
+FROM ids LEFT JOIN old_deg USING (node) LEFT JOIN new_deg USING (node) LEFT JOIN after USING (node)"""
+
+RANK_HOSTS = _with(_FILE_EDGES) + f"""
+, host_links AS (
+  SELECT {_HOST.replace("node", "src")} AS src, {_HOST.replace("node", "dst")} AS dst FROM edges),
+kept AS (SELECT src, dst FROM host_links WHERE src IS NOT NULL AND dst IS NOT NULL),
+ranked AS (
+  WITH edges AS (SELECT src, dst FROM kept),
+  counted AS (SELECT COUNT(*) AS num_nodes FROM (SELECT src FROM kept UNION SELECT dst FROM kept)),
+  {_rank_chain(FILE_ITERATIONS).replace("FROM head", "FROM counted")} SELECT node, r FROM y{FILE_ITERATIONS})
+SELECT node AS host, r AS rank,
+       (SELECT COUNT(DISTINCT src) FROM kept WHERE dst = node AND src <> dst) AS linking_hosts
+FROM ranked"""
+
 MALFORMED_STATE_LINES = f"""
 WITH st AS (SELECT line_no, {_TOKENS.format(col="text")} AS t FROM state_lines),
 p AS (SELECT line_no, t[1] AS node, len(t) AS n,
@@ -367,6 +456,16 @@ def statements() -> dict[str, str]:
         "out_degrees_stream": OUT_DEGREES_STREAM,
         "in_degrees_stream": IN_DEGREES_STREAM,
         "adjacency_stream": ADJACENCY_STREAM,
+        "read_state": READ_STATE,
+        "write_state": WRITE_STATE,
+        "read_ranks": READ_RANKS,
+        "write_ranks": WRITE_RANKS,
+        "merge_ranks": MERGE_RANKS,
+        "state_graph_profile": STATE_GRAPH_PROFILE,
+        "resume_rank_run": RESUME_RANK_RUN,
+        "rerank_with_new_links": RERANK_WITH_NEW_LINKS,
+        "recrawl_graph": RECRAWL_GRAPH,
+        "rank_hosts": RANK_HOSTS,
         "rank_contributions": RANK_CONTRIBUTIONS,
         "sum_contributions": SUM_CONTRIBUTIONS,
         "iterate_state_file": ITERATE_STATE_FILE,

@@ -2,9 +2,9 @@
 
 Each job takes its input as a line table (so it runs the same on text read
 by :mod:`rankloom.sources.lines` and on lines already stored in a table) and
-the output paths as arguments.  Outputs are never written over: result
-folders refuse an existing path and state files and stored tables are
-written as new numbered versions.
+the output paths as arguments.  Nothing is deleted: result folders refuse an
+existing path, a new state takes the place of the earlier one, which is moved
+aside, and stored tables are written as new numbered versions.
 """
 
 from __future__ import annotations
@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 from rankloom.operators.contributions import rank_contributions, sum_contributions
 from rankloom.operators.graph import build_adjacency
 from rankloom.plans.propagation import LinkGraph, link_ranks
-from rankloom.runtime import latest_version, mark_complete, next_version
+from rankloom.runtime import GraphDataError, latest_version, mark_complete, next_version, stored_copy
 from rankloom.sources.graph import read_graph, write_graph
-from rankloom.sources.ranks import read_back_ranks, read_ranks, write_ranks
-from rankloom.sources.state import parse_state_lines, check_state, read_state_file, write_state
+from rankloom.sources.ranks import read_unique_ranks, read_written_ranks, write_ranks
+from rankloom.sources.state import (
+    check_state,
+    check_state_lines,
+    parse_state_lines,
+    read_state,
+    read_state_file,
+    write_state,
+)
 
 
 def rank_graph_file(lines: DataFrame, output_path: str, on_malformed: str = "error", **options) -> DataFrame:
@@ -30,7 +37,7 @@ def rank_graph_file(lines: DataFrame, output_path: str, on_malformed: str = "err
     header, edges = read_graph(lines, on_malformed)
     ranks = link_ranks(edges, header.num_iterations, header.num_nodes, **options)
     write_ranks(ranks, output_path)
-    return read_back_ranks(lines.sparkSession, output_path).select("node", "rank")
+    return read_written_ranks(lines.sparkSession, output_path)
 
 
 def graph_ranks(lines: DataFrame, **options) -> DataFrame:
@@ -42,13 +49,13 @@ def graph_ranks(lines: DataFrame, **options) -> DataFrame:
 def seed_state_file(lines: DataFrame, state_path: str) -> DataFrame:
     """Write the first ranking state of a graph: every source, 1/N, its sorted out-links.
 
-    Returns the state read back from the written version.
+    Returns the state read back.
     """
     header, edges = read_graph(lines)
     seed = 1.0 / header.num_nodes
     state = build_adjacency(edges).select("node", F.lit(seed).alias("rank"), "outlinks")
-    written = write_state(state, state_path)
-    return read_state_file(lines.sparkSession, written)
+    write_state(state, state_path)
+    return read_state_file(lines.sparkSession, state_path)
 
 
 def iterate_state_file(state_lines: DataFrame, output_path: str) -> DataFrame:
@@ -57,22 +64,16 @@ def iterate_state_file(state_lines: DataFrame, output_path: str) -> DataFrame:
     Every line must have a node and a readable rank; lines without out-links
     send nothing.  Returns the written ranks read back.
     """
-    parsed = parse_state_lines(state_lines)
-    bad = parsed.filter((F.col("ntok") < 2) | F.col("rank").isNull()).select("line_no").limit(1).collect()
-    if bad:
-        from rankloom.runtime import GraphDataError
-
-        raise GraphDataError(f"state line {bad[0][0]} has no readable node and rank")
-    ranks = sum_contributions(rank_contributions(parsed.select("node", "rank", "outlinks")))
+    ranks = sum_contributions(rank_contributions(read_state(state_lines)))
     write_ranks(ranks, output_path)
-    return read_back_ranks(state_lines.sparkSession, output_path).select("node", "rank")
+    return read_written_ranks(state_lines.sparkSession, output_path)
 
 
 def refresh_state(state_lines: DataFrame, rank_lines: DataFrame) -> DataFrame:
     """State rows with ranks upserted from a result folder; new nodes are not added."""
     parsed = parse_state_lines(state_lines)
     check_state(parsed)
-    ranks = read_ranks(rank_lines)
+    ranks = read_unique_ranks(rank_lines)
     state = parsed.select("node", F.col("rank").alias("old_rank"), "outlinks")
     return state.join(ranks, "node", "left").select(
         "node",
@@ -82,9 +83,44 @@ def refresh_state(state_lines: DataFrame, rank_lines: DataFrame) -> DataFrame:
 
 
 def refresh_state_file(state_lines: DataFrame, rank_lines: DataFrame, state_path: str) -> DataFrame:
-    """Upsert a result folder's ranks into the state and write the next state version."""
-    written = write_state(refresh_state(state_lines, rank_lines), state_path)
-    return read_state_file(state_lines.sparkSession, written)
+    """Upsert a result folder's ranks into the state and put the result at ``state_path``."""
+    write_state(refresh_state(state_lines, rank_lines), state_path)
+    return read_state_file(state_lines.sparkSession, state_path)
+
+
+def resume_rank_run(
+    state_lines: DataFrame, state_path: str, output_path: str, iterations: int, **options
+) -> DataFrame:
+    """Go on with a stopped run: ``iterations`` more steps from a saved state to a result folder.
+
+    Nodes start from their saved ranks.  Of a node on several lines, all
+    out-links count and the last line's rank.  After every iteration but the
+    last, the state at ``state_path`` is replaced by one with the new ranks, from
+    which the run could be resumed again.  Returns the written ranks.
+    """
+    if iterations <= 0:
+        raise GraphDataError(f"a run needs at least one iteration to resume, got {iterations}")
+    parsed = parse_state_lines(state_lines)
+    check_state_lines(parsed)
+    state = stored_copy(
+        parsed.groupBy("node").agg(
+            F.max_by("rank", "line_no").alias("rank"), F.flatten(F.collect_list("outlinks")).alias("outlinks")
+        ),
+        "resumed-state",
+    )
+    links = state.select(F.col("node").alias("src"), F.explode("outlinks").alias("dst"))
+    graph = LinkGraph(links, start=state.select("node", "rank"), **options)
+    try:
+        for k, _, ranks in graph.iterate(iterations):
+            if k < iterations:
+                received = ranks.withColumnRenamed("rank", "received")
+                write_state(
+                    state.join(received, "node", "left").withColumn("rank", F.coalesce("received", "rank")), state_path
+                )
+        write_ranks(ranks, output_path)
+    finally:
+        graph.release()
+    return read_written_ranks(state_lines.sparkSession, output_path)
 
 
 def rank_history_file(lines: DataFrame, output_root: str, **options) -> DataFrame:
@@ -108,7 +144,7 @@ def rank_history_file(lines: DataFrame, output_root: str, **options) -> DataFram
     finally:
         graph.release()
     parts = [
-        read_back_ranks(spark, folder).select(F.lit(k).cast("int").alias("iteration"), "node", "rank")
+        read_written_ranks(spark, folder).select(F.lit(k).cast("int").alias("iteration"), "node", "rank")
         for k, folder in folders
     ]
     out = parts[0]

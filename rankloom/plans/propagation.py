@@ -52,6 +52,11 @@ class LinkGraph:
     one partition's share of links).  ``checkpoint_every`` sets how often the
     ranks are materialised; the last iteration always is.
 
+    ``start`` (``node, rank``) gives the ranks that the first iteration sends
+    out, in place of 1/N for every source; a source without a row there starts
+    from 0.  ``counts`` names a column of ``edges`` that says how many links a
+    row stands for; without it every row is one link.
+
     Roots (sources nothing links to) keep their seed forever, so what they
     send is computed once as a fixed inflow per target.  Every other source
     sends ``y_k(u) / d(u)``; the out-degree travels with the links, so an
@@ -63,6 +68,8 @@ class LinkGraph:
         edges: DataFrame,
         num_nodes: int | None = None,
         *,
+        start: DataFrame | None = None,
+        counts: str | None = None,
         num_partitions: int | None = None,
         split_threshold: int | None = None,
         checkpoint_every: int = 1,
@@ -74,7 +81,7 @@ class LinkGraph:
         self.checkpoint_every = max(1, checkpoint_every)
         self._cached: list[DataFrame] = []
 
-        links = edges.groupBy("src", "dst").agg(F.count("*").alias("mult"))
+        links = edges.groupBy("src", "dst").agg((F.sum(counts) if counts else F.count("*")).alias("mult"))
         links = links.persist(StorageLevel.MEMORY_AND_DISK)
         degrees = links.groupBy("src").agg(
             F.sum("mult").alias("out_degree"),
@@ -83,8 +90,11 @@ class LinkGraph:
         )
         targets = links.groupBy(F.col("dst").alias("src")).agg(F.lit(True).alias("is_target"))
         # Every id once: its out-links if it has any, and whether anything links to it.
-        nodes = degrees.join(targets, "src", "full").repartition(node_partitions, "src")
-        nodes = self._keep(nodes)
+        nodes = degrees.join(targets, "src", "full")
+        if start is not None:
+            started = start.select(F.col("node").alias("src"), F.col("rank").alias("seed"))
+            nodes = nodes.join(started, "src", "left")
+        nodes = self.nodes = self._keep(nodes.repartition(node_partitions, "src"))
         # One pass over the node table fills the cache and gives every total.
         stats = nodes.agg(
             F.count("*").alias("ids"),
@@ -97,9 +107,6 @@ class LinkGraph:
             links.unpersist()
             self.release()
             raise GraphDataError("edge table holds a null src or dst")
-        self.sources = nodes.filter(F.col("out_degree").isNotNull()).select(
-            "src", "out_degree", "fanout", "null_dst", F.col("is_target").isNull().alias("is_root")
-        )
         self.num_pairs = int(stats["pairs"])
         self.num_edges = int(stats["edges"])
         self.partitions = num_partitions or max(
@@ -114,15 +121,17 @@ class LinkGraph:
             raise GraphDataError(f"node count must be positive, got {num_nodes}")
         self.num_nodes = int(num_nodes)
         self.seed_value = 1.0 / self.num_nodes if self.num_nodes > 0 else 0.0
-
-        chunk = split_threshold or max(MIN_CHUNK, math.ceil(self.num_pairs / self.partitions))
-        heavy = self.sources.filter(F.col("fanout") > chunk).select(
-            "src",
-            F.ceil(F.col("fanout") / F.lit(chunk)).cast("int").alias("salts"),
-            "out_degree",
-            "is_root",
+        seed = F.lit(self.seed_value) if start is None else F.coalesce("seed", F.lit(0.0))
+        self.sources = nodes.filter(F.col("out_degree").isNotNull()).select(
+            "src", "out_degree", "fanout", F.col("is_target").isNull().alias("is_root"), seed.alias("seed")
         )
-        heavy = self._keep(heavy)
+
+        chunk = self.chunk = split_threshold or max(MIN_CHUNK, math.ceil(self.num_pairs / self.partitions))
+        split = F.ceil(F.col("fanout") / F.lit(chunk)).cast("int").alias("salts")
+        # The links carry what never changes about their source; a seed that all
+        # sources share is no column of theirs.
+        carried = ["out_degree", "is_root"] + (["seed"] if start is not None else [])
+        heavy = self._keep(self.sources.filter(F.col("fanout") > chunk).select("src", split, *carried))
         self.num_heavy = heavy.count() if stats["max_fanout"] > chunk else 0
         # At most pairs / chunk sources can exceed chunk; checked before broadcast.
         bound = max(1, math.ceil(self.num_pairs / chunk))
@@ -130,26 +139,20 @@ class LinkGraph:
             links.unpersist()
             self.release()
             raise AssertionError("split-source table exceeds its size bound")
-        self.heavy = heavy if self.num_heavy else None
+        self.heavy = heavy.select("src", "salts") if self.num_heavy else None
 
-        per_source = self.sources.select("src", "out_degree", "is_root")
+        per_source = self.sources.select("src", *carried)
         if self.heavy is not None:
             # Light sources meet their degree by a balanced shuffle join; the
             # split ones get theirs from the bounded broadcast table.
             light = (
                 links.join(F.broadcast(self.heavy.select("src")), "src", "left_anti")
                 .join(per_source, "src")
-                .select("src", "dst", "mult", "out_degree", "is_root", F.lit(0).alias("salt"))
+                .select("src", "dst", "mult", *carried, F.lit(0).alias("salt"))
             )
-            split = links.join(F.broadcast(self.heavy), "src").select(
-                "src",
-                "dst",
-                "mult",
-                "out_degree",
-                "is_root",
-                F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
-            )
-            salted = light.unionByName(split).repartition(self.partitions, "src", "salt")
+            salt = F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt")
+            parts = links.join(F.broadcast(heavy), "src").select("src", "dst", "mult", *carried, salt)
+            salted = light.unionByName(parts).repartition(self.partitions, "src", "salt")
         else:
             salted = links.join(per_source, "src").repartition(self.partitions, "src")
         self.links = self._keep(salted, StorageLevel.MEMORY_AND_DISK)
@@ -157,10 +160,35 @@ class LinkGraph:
         # so only one edge-sized table stays cached.
         self.links.count()
         links.unpersist()
-        self.inner_links = self.links.filter(~F.col("is_root"))
-        inflow = self.links.filter(F.col("is_root")).select(
-            "dst", ((F.lit(self.seed_value) / F.col("out_degree")) * F.col("mult")).alias("c")
+        self._settle_roots("seed" if start is not None else None)
+
+    @classmethod
+    def from_tables(
+        cls, links: DataFrame, nodes: DataFrame, num_nodes: int, num_edges: int, partitions: int, chunk: int
+    ) -> LinkGraph:
+        """The graph whose ``links`` and ``nodes`` tables an earlier one prepared and stored."""
+        graph = cls.__new__(cls)
+        graph.spark, graph.nodes, graph.links = links.sparkSession, nodes, links
+        graph.num_nodes, graph.num_edges, graph.partitions, graph.chunk = num_nodes, num_edges, partitions, chunk
+        graph.checkpoint_every, graph._cached = 1, []
+        graph.seed_value = 1.0 / num_nodes if num_nodes > 0 else 0.0
+        graph.sources = nodes.filter(F.col("out_degree").isNotNull()).select(
+            "src", "out_degree", "fanout", F.col("is_target").isNull().alias("is_root"),
+            F.lit(graph.seed_value).alias("seed"),
         )
+        graph.heavy = None
+        if "salt" in links.columns:
+            salts = F.ceil(F.col("fanout") / F.lit(chunk)).cast("int").alias("salts")
+            graph.heavy = graph._keep(graph.sources.filter(F.col("fanout") > chunk).select("src", salts))
+        graph._settle_roots(None)
+        return graph
+
+    def _settle_roots(self, seed: str | None) -> None:
+        """Set what the iterations need besides the links: each link's seed and what roots send."""
+        self.link_seed = F.col(seed) if seed else F.lit(self.seed_value)
+        self.inner_links = self.links.filter(~F.col("is_root"))
+        sent = (self.link_seed / F.col("out_degree")) * F.col("mult")
+        inflow = self.links.filter(F.col("is_root")).select("dst", sent.alias("c"))
         self.root_inflow = self._keep(inflow.groupBy("dst").agg(F.sum("c").alias("c")))
 
     def _keep(self, df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
@@ -177,25 +205,25 @@ class LinkGraph:
     # -- rank vectors -------------------------------------------------------
 
     def seed(self) -> DataFrame:
-        """``x_0``: ``node, rank`` with 1/N for every source."""
-        return self.sources.select(F.col("src").alias("node"), F.lit(self.seed_value).alias("rank"))
+        """``x_0``: ``node, rank`` of every source, 1/N unless the graph was given other ranks to start from."""
+        return self.sources.select(F.col("src").alias("node"), F.col("seed").alias("rank"))
 
     def carry(self, y: DataFrame | None) -> DataFrame:
         """``x_k`` as ``src, out_degree, rank``: ``y_k`` where a source received rank, else its seed."""
         if y is None:
-            return self.sources.select("src", "out_degree", F.lit(self.seed_value).alias("rank"))
+            return self.sources.select("src", "out_degree", F.col("seed").alias("rank"))
         received = y.select(F.col("node").alias("src"), F.col("rank").alias("received"))
         return self.sources.join(received, "src", "left").select(
             "src",
             "out_degree",
-            F.coalesce(F.col("received"), F.lit(self.seed_value)).alias("rank"),
+            F.coalesce("received", "seed").alias("rank"),
         )
 
     def _spread(self, ranks: DataFrame, links: DataFrame) -> DataFrame:
         """Shares ``dst, c`` of every link in ``links`` whose source has a row in ``ranks``."""
         share = ranks.select(F.col("node").alias("src"), F.col("rank").alias("r"))
         if self.heavy is not None:
-            share = share.join(F.broadcast(self.heavy.select("src", "salts")), "src", "left").select(
+            share = share.join(F.broadcast(self.heavy), "src", "left").select(
                 "src",
                 "r",
                 F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
@@ -211,8 +239,8 @@ class LinkGraph:
 
     def first_step(self) -> DataFrame:
         """``y_1``: every source sends its seed; no join is needed."""
-        seed = F.lit(self.seed_value)
-        return self._gather(self.links.select("dst", ((seed / F.col("out_degree")) * F.col("mult")).alias("c")))
+        sent = (self.link_seed / F.col("out_degree")) * F.col("mult")
+        return self._gather(self.links.select("dst", sent.alias("c")))
 
     def next_step(self, y: DataFrame) -> DataFrame:
         """``y_{k+1}`` from ``y_k``: linked-to sources send ``y_k``, roots their fixed inflow."""
@@ -237,6 +265,13 @@ class LinkGraph:
                 y = cut_lineage(y)
             yield k, x, y
 
+    def final_ranks(self, iterations: int) -> DataFrame:
+        """``y_K`` for K = ``iterations`` of at least 1, materialised."""
+        y = None
+        for _, _, y in self.iterate(iterations):
+            pass
+        return y
+
 
 def link_ranks(
     edges: DataFrame,
@@ -249,14 +284,11 @@ def link_ranks(
     With ``iterations <= 0`` no step runs and the seed is returned.  The
     result is materialised before the prepared links are released.
     """
-    graph = LinkGraph(edges.select("src", "dst"), num_nodes, **options)
+    graph = LinkGraph(edges, num_nodes, **options)
     try:
         if iterations <= 0:
             return cut_lineage(graph.seed())
-        result = None
-        for _, _, y in graph.iterate(iterations):
-            result = y
-        return result
+        return graph.final_ranks(iterations)
     finally:
         graph.release()
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rankloom import operators as ops
 from rankloom.operators import profile, rank_reports, sketches
-from rankloom.plans import files, iteration_reports
+from rankloom.plans import files, iteration_reports, link_store, reduced_graphs
 from rankloom.plans.propagation import link_ranks as _link_ranks
 from rankloom.plans.propagation import link_rank_step as _link_rank_step
 from rankloom.plans.propagation import rank_history as _rank_history
@@ -30,6 +30,8 @@ PAIRS_ITERATIONS = 3
 HISTORY_ITERATIONS = 5
 CHANGE_ITERATIONS = 10
 CONVERGENCE_LIMIT = 50
+# Iterations that a run stopped midway still has to do.
+REMAINING_ITERATIONS = 5
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -224,6 +226,32 @@ def link_rank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _link_rank_step(pairs, _link_ranks(pairs, PAIRS_ITERATIONS))
 
 
+def rank_without_dead_ends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks of the graph file once its dead ends, and those their removal creates, are gone."""
+    header, edges = _graph(spark, tables_dir)
+    return reduced_graphs.rank_without_dead_ends(edges, header.num_iterations)
+
+
+def rank_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks of whole web hosts by the links between the pages of the graph file."""
+    header, edges = _graph(spark, tables_dir)
+    return reduced_graphs.rank_hosts(edges, header.num_iterations)
+
+
+def rerank_with_new_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks of the graph file before and after the links of the edge table join it."""
+    return link_store.rerank_with_new_links(
+        _lines(spark, tables_dir), _pairs(spark, tables_dir), scratch_path(spark, "link-store")
+    )
+
+
+def recrawl_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks of the graph file after the edge table replaced the links of the pages it names as sources."""
+    return link_store.recrawl_graph(
+        _lines(spark, tables_dir), _pairs(spark, tables_dir), scratch_path(spark, "link-store")
+    )
+
+
 def rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rank_history(_rank_pairs(spark, tables_dir), HISTORY_ITERATIONS)
 
@@ -311,12 +339,12 @@ def state_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = state_src.read_state(_state_lines(spark, tables_dir), validate=False)
+    state = state_src.read_state(_state_lines(spark, tables_dir))
     return ops.rank_contributions(state)
 
 
 def sum_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = state_src.read_state(_state_lines(spark, tables_dir), validate=False)
+    state = state_src.read_state(_state_lines(spark, tables_dir))
     return ops.sum_contributions(ops.rank_contributions(state))
 
 
@@ -332,25 +360,26 @@ def attach_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = state_src.parse_state_lines(_state_lines(spark, tables_dir))
     state_src.check_state_nodes(parsed)
     adjacency = parsed.select("node", "outlinks")
-    return ops.attach_ranks(adjacency, ranks_src.read_ranks(_rank_lines(spark, tables_dir)))
+    return ops.attach_ranks(adjacency, ranks_src.read_unique_ranks(_rank_lines(spark, tables_dir)))
 
 
 def merge_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     old = ranks_src.read_ranks(_rank_lines(spark, tables_dir))
-    state = state_src.read_state(_state_lines(spark, tables_dir), validate=False)
+    state = state_src.read_state(_state_lines(spark, tables_dir))
     return ops.merge_ranks(old, ops.sum_contributions(ops.rank_contributions(state)))
 
 
 def rank_run_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     old = ranks_src.read_ranks(_rank_lines(spark, tables_dir))
-    state = state_src.read_state(_state_lines(spark, tables_dir), validate=False)
+    state = state_src.read_state(_state_lines(spark, tables_dir))
     return rank_reports.rank_run_diff(old, ops.sum_contributions(ops.rank_contributions(state)))
 
 
 def write_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = state_src.read_state(_state_lines(spark, tables_dir))
-    written = state_src.write_state(state, scratch_path(spark, "state"))
-    return state_src.read_state_file(spark, written)
+    path = scratch_path(spark, "state")
+    state_src.write_state(state, path)
+    return state_src.read_state_file(spark, path)
 
 
 def write_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,6 +397,13 @@ def iterate_state_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.iterate_state_file(_state_lines(spark, tables_dir), scratch_path(spark, "ranks"))
 
 
+def resume_rank_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final ranks of the run that stopped with the saved state, after its remaining iterations."""
+    return files.resume_rank_run(
+        _state_lines(spark, tables_dir), scratch_path(spark, "state"), scratch_path(spark, "ranks"), REMAINING_ITERATIONS
+    )
+
+
 def refresh_state_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.refresh_state_file(
         _state_lines(spark, tables_dir), _rank_lines(spark, tables_dir), scratch_path(spark, "state")

@@ -72,6 +72,27 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(jpath).isDirectory()
 
 
+def path_beside(path: str, label: str) -> str:
+    """A fresh path in the folder that holds ``path``."""
+    return f"{path.rstrip('/')}.{label}-{uuid.uuid4().hex[:12]}"
+
+
+def replace_path(spark: SparkSession, new: str, path: str) -> None:
+    """Rename ``new`` to ``path``; what stood there moves to ``<path>.before-<id>`` and is kept.
+
+    If the second renaming fails, the earlier one is undone.
+    """
+    jvm, target, fs = _fs(spark, path)
+    source, aside = (jvm.org.apache.hadoop.fs.Path(p) for p in (new, path_beside(path, "before")))
+    replaced = fs.exists(target)
+    if replaced and not fs.rename(target, aside):
+        raise OSError(f"cannot move {path} aside")
+    if not fs.rename(source, target):
+        if replaced:
+            fs.rename(aside, target)
+        raise OSError(f"cannot rename {new} to {path}")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

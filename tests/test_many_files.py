@@ -4,7 +4,6 @@ import os
 
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rankloom import __main__ as command
@@ -97,13 +96,14 @@ def test_state_and_result_jobs_on_clean_tables(spark, tables):
     assert queries.state_graph_profile(spark, tables).count() == 1
 
 
-def test_unreadable_ranks_are_errors(spark, scratch_dir):
-    spark.createDataFrame([(0, "a 0.5 b "), (1, "b oops a ")], "line_no long, text string").write.parquet(
+@pytest.mark.parametrize("bad", ["b oops a ", "b oops ", "b ", " "])
+def test_unreadable_state_lines_are_errors(spark, scratch_dir, bad):
+    spark.createDataFrame([(0, "a 0.5 b "), (1, bad)], "line_no long, text string").write.parquet(
         f"{scratch_dir}/state_lines.parquet"
     )
-    for job in (queries.rank_contributions, queries.sum_contributions):
-        with pytest.raises(PySparkException, match="state line 1 has no readable node and rank"):
-            job(spark, scratch_dir).collect()
+    for job in (queries.rank_contributions, queries.sum_contributions, queries.read_state):
+        with pytest.raises(GraphDataError, match="state line 1 has no readable node and rank"):
+            job(spark, scratch_dir)
 
 
 def test_command_line_job_and_islands(spark, scratch_dir):

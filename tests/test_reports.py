@@ -164,9 +164,7 @@ def test_estimates_against_exact_counts(spark, data_dir):
     assert all(indeg[n] >= 0.009 * m and abs(indeg[n] - c) <= 0.001 * m for n, c in heavy.items())
 
 
-@pytest.mark.parametrize(
-    "name", ["read_state", "read_ranks", "attach_ranks", "merge_ranks", "rank_run_diff", "state_edges"]
-)
+@pytest.mark.parametrize("name", ["attach_ranks", "state_edges", "refresh_state_file"])
 def test_repeated_nodes_are_errors(spark, data_dir, name):
     with pytest.raises(GraphDataError, match="top/caf"):
         getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001")).collect()

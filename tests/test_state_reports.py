@@ -6,12 +6,14 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rankloom.operators import sketches
 from rankloom.operators.state_reports import state_graph_profile
-from rankloom.plans.files import refresh_state, refresh_state_file
+from rankloom.plans.files import refresh_state, refresh_state_file, resume_rank_run
 from rankloom.runtime import GraphDataError
-from rankloom.sources.state import read_state
+from rankloom.sources.ranks import read_ranks, read_unique_ranks
+from rankloom.sources.state import read_state, read_state_file
 
 # Made-up state lines: repeats, a self-link, a line without out-links, a target
 # with no line of its own, tabs and doubled spaces, E-notation ranks.
@@ -60,9 +62,15 @@ def test_state_profile_matches_brute_force(spark):
     assert got == want
 
 
-def test_state_profile_of_a_node_on_two_lines_is_an_error(spark):
-    with pytest.raises(GraphDataError):
-        state_graph_profile(read_state(state_lines(spark, STATE_TEXT + ["B 0.1 A"]))).first()
+def test_a_node_on_two_lines(spark):
+    rows = read_state(state_lines(spark, STATE_TEXT + ["B 0.1 A"])).filter("node = 'B'").collect()
+    assert sorted((r["rank"], r["outlinks"]) for r in rows) == [(0.1, ["A"]), (0.5, ["C"])]
+    # Names sort as bytes, so part-r-00010 comes after part-r-00009, and line 2 after line 1.
+    lines = [("part-r-00010", 2, "A 3"), ("part-r-00009", 7, "A 9"), ("part-r-00010", 1, "A 8"), ("part-r-00010", 2, "A 3")]
+    assert [tuple(r) for r in read_ranks(rank_lines(spark, lines)).collect()] == [("A", 3.0)]
+    assert read_unique_ranks(rank_lines(spark, [lines[0], lines[3]])).count() == 1
+    with pytest.raises(GraphDataError, match="part-r-00009:8"):
+        read_ranks(rank_lines(spark, [*lines, ("part-r-00009", 8, "A x")]))
 
 
 def rank_lines(spark, rows):
@@ -97,6 +105,33 @@ def test_refresh_rejects_a_node_on_two_rank_lines(spark):
         refresh_state(state_lines(spark, STATE_TEXT), ranks).collect()
 
 
+def test_resuming_in_two_parts_gives_the_same_ranks(spark, scratch_dir):
+    # Made-up state: a root, a dead end, a self-link, a repeated link and a node on two lines.
+    texts = ["R 0.5 A", "A 0.25 A B B ", "B 0.1 Z", "B 0.125 A ", "Z 0.3", "L 1.0 L R2"]
+    lines = state_lines(spark, texts)
+    state, out = (os.path.join(scratch_dir, n) for n in ("state", "ranks"))
+
+    links = [(t.split()[0], v) for t in texts for v in t.split()[2:]]
+    x = {t.split()[0]: float(t.split()[1]) for t in texts}
+    for _ in range(5):
+        y = {}
+        for src, dst in links:
+            y[dst] = y.get(dst, 0) + x[src] / sum(a == src for a, _ in links)
+        x = {node: y.get(node, rank) for node, rank in x.items()}
+
+    whole = {r["node"]: r["rank"] for r in resume_rank_run(lines, state, f"{out}-5", 5).collect()}
+    assert whole == pytest.approx(y, rel=1e-12)
+    resume_rank_run(lines, state, f"{out}-2", 2)
+    # The state on disk is that after the first step, so four more make five.
+    saved = spark.read.text(state).withColumnRenamed("value", "text").withColumn("line_no", F.monotonically_increasing_id())
+    parts = resume_rank_run(saved, f"{state}-next", f"{out}-4", 4)
+    assert {r["node"]: r["rank"] for r in parts.collect()} == pytest.approx(y, rel=1e-12)
+    assert {r["node"] for r in read_state_file(spark, state).collect()} == {"R", "A", "B", "Z", "L"}
+    for iterations in (0, -1):
+        with pytest.raises(GraphDataError):
+            resume_rank_run(lines, state, f"{out}-none", iterations)
+
+
 def test_rank_quantiles_within_their_rank_bound(spark):
     rng = random.Random(7)
     # Made-up ranks: a long tail, many exact repeats and a few huge values.

@@ -91,14 +91,14 @@ def test_state_text_reads_and_round_trips(spark, scratch_dir):
     state = {r.node: (r.rank, r.outlinks) for r in read_state_file(spark, path).collect()}
     assert state == {"A": (0.25, ["B", "C"]), "D": (0.0005, [])}
     root = os.path.join(scratch_dir, "states")
-    first = write_state(read_state_file(spark, path), root)
-    again = {r.node: (r.rank, r.outlinks) for r in read_state_file(spark, root).collect()}
-    assert again == state
-    raw = "".join(open(os.path.join(first, p)).read() for p in sorted(os.listdir(first)) if p.startswith("part-"))
-    assert sorted(raw.splitlines()) == ["A 0.25 B C ", "D 5.0E-4 "]
-    second = write_state(read_state_file(spark, path).withColumn("rank", F.lit(1.0)), root)
-    assert second != first
+    write_state(read_state_file(spark, path), root)
+    assert {r.node: (r.rank, r.outlinks) for r in read_state_file(spark, root).collect()} == state
+    assert sorted(r.value for r in spark.read.text(root).collect()) == ["A 0.25 B C ", "D 5.0E-4 "]
+    # A state read from its own folder can replace it; the earlier one stays beside it.
+    write_state(read_state_file(spark, root).withColumn("rank", F.lit(1.0)), root)
     assert {r.rank for r in read_state_file(spark, root).collect()} == {1.0}
+    (before,) = [name for name in os.listdir(scratch_dir) if name.startswith("states.before-")]
+    assert {r.rank for r in read_state_file(spark, os.path.join(scratch_dir, before)).collect()} == {0.25, 0.0005}
 
 
 def test_every_part_file_of_a_result_folder_counts(spark, scratch_dir):
