@@ -6,7 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankloom.llm import decontamination, exact_dedup, language, licenses, line_dedup, near_dedup, packing, quality, token_files, warc
+from rankloom.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    licenses,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality,
+    shingle_dedup,
+    token_alignment,
+    token_files,
+    warc,
+)
 from rankloom.runtime import scratch_path
 
 
@@ -80,3 +93,15 @@ def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "warc")
     warc.write_warc(_table(spark, tables_dir, "pages"), path)
     return warc.read_warc(spark, path).drop("url", "html")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common the linked ids are."""
+    return token_alignment.align_tokenizers(
+        _table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their four-word shingles."""
+    return shingle_dedup.similar_documents(_table(spark, tables_dir, "documents"))
