@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ BLOCK = 1 << 20
 #: Documents per language that the classifier is fitted on.
 FITTED_PER_LANGUAGE = 1500
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -65,7 +63,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its calibrated probability."""
-        if not self.languages or text is None or not LETTER.search(text):
+        if not self.languages or text is None or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         chances = softmax(weigh(ngram_counts(text), self.idf) @ self.weights / self.temperature)
         best = int(chances.argmax())

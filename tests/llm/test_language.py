@@ -25,11 +25,11 @@ def test_held_out_accuracy_and_fold(spark):
 def test_texts_without_letters_are_undetermined(spark):
     some = documents(spark).select("doc_id", "text", "lang").limit(200)
     odd = spark.createDataFrame(
-        [(-1, None, "en"), (-2, "", None), (-3, "12 + 3!", "de"), (None, "the cat and the dog of the house", "en")],
+        [(-1, None, "en"), (-2, "", None), (-3, "12 + 3!", "de"), (-4, "½ ² Ⅷ", "en"), (None, "the cat and the dog of the house", "en")],
         some.schema,
     )
     found = {r["doc_id"]: r for r in language.identify_languages(some.union(odd)).filter("coalesce(doc_id, -9) < 0").collect()}
-    assert [found[i]["lang_pred"] for i in (-1, -2, -3)] == ["und"] * 3
+    assert [found[i]["lang_pred"] for i in (-1, -2, -3, -4)] == ["und"] * 4
     assert found[None]["lang_pred"] != "und"
     kept = language.drop_unidentified(some.union(odd))
     assert kept.columns == some.columns
