@@ -67,8 +67,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 4096 tokens, with a checksum of its ids."""
     return packing.pack_documents(
-        _table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1
-    ).drop("ids")
+        _table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1, with_ids=False
+    )
 
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from rankloom.runtime import stored_copy
 
 SEQUENCE_LENGTH = 4096
 #: Token ids a task holds at once; it packs them, writes them and goes on.
-WINDOW_IDS = 16_000_000
+WINDOW_IDS = 8_000_000
 #: Partly filled sequences that one task joins in the last step.
 MERGED_TOGETHER = 50_000
 
@@ -74,11 +74,9 @@ class _Window:
             self.ids.append(ids[start : start + capacity])
         self.size += len(ids)
 
-    def packed(self, capacity: int, first_bin: int, id_type: pa.DataType) -> pa.RecordBatch:
+    def packed(self, capacity: int, first_bin: int, id_type: pa.DataType, with_ids: bool) -> pa.RecordBatch:
         lengths = np.array([len(ids) for ids in self.ids], np.int64)
         bins, offsets = pack_lengths(lengths, capacity)
-        ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(self.ids).view(np.int32)))
         columns = {
             "id": pa.array(self.doc_ids, id_type),
             "piece": pa.array(self.pieces, pa.int32()),
@@ -87,13 +85,15 @@ class _Window:
             "bin": pa.array(first_bin + bins),
             "place": pa.array(offsets),
             "ids_crc32": pa.array([crc32(ids.tobytes()) for ids in self.ids], pa.int64()),
-            "ids": tokens,
         }
+        if with_ids:
+            ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            columns["ids"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(self.ids).view(np.int32)))
         return pa.RecordBatch.from_pydict(columns)
 
 
 def pack_partition(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int, capacity: int
+    batches: Iterable[pa.RecordBatch], definition: str, end_id: int, capacity: int, with_ids: bool
 ) -> Iterator[pa.RecordBatch]:
     encoder = text_encoder(definition)
     next_bin = TaskContext.get().partitionId() << 36
@@ -103,11 +103,11 @@ def pack_partition(
         for doc_id, ids in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text"), end_id)):
             window.add(doc_id, ids, capacity)
             if window.size >= WINDOW_IDS:
-                yield window.packed(capacity, next_bin, id_type)
+                yield window.packed(capacity, next_bin, id_type, with_ids)
                 next_bin += len(window.ids)
                 window = _Window()
     if window.size:
-        yield window.packed(capacity, next_bin, id_type)
+        yield window.packed(capacity, next_bin, id_type, with_ids)
     del window
     release_memory()
 
@@ -127,12 +127,13 @@ def pack_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     sequence_length: int = SEQUENCE_LENGTH,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Pack all documents into sequences of at most ``sequence_length`` tokens.
 
     Returns ``id_column, piece, start, length, sequence_id, offset, ids_crc32,
     ids``, one row per piece, with the checksum of its ids as little-endian
-    unsigned 32-bit integers.  A document is its token ids and ``end_id``; a null text
+    unsigned 32-bit integers; without ``with_ids`` the ids are left out.  A document is its token ids and ``end_id``; a null text
     counts as empty, so it has that one token.  Only documents longer than a
     sequence are cut, into full pieces and a last one that may be shorter.
     Pieces fill a sequence without gaps from offset 0.  Rows with a null or
@@ -144,12 +145,14 @@ def pack_documents(
     sequences stays close to the number of tokens divided by the length.
     """
     spark = docs.sparkSession
+    ids = ["ids"] if with_ids else []
     shared = spark.sparkContext.broadcast(read_definition(tokenizer_path))
     id_type = docs.schema[id_column].dataType.simpleString()
     packed = stored_copy(
         docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text")).mapInArrow(
-            lambda batches: pack_partition(batches, shared.value, end_id, sequence_length),
-            f"id {id_type}, piece int, start long, length long, bin long, place long, ids_crc32 long, ids array<int>",
+            lambda batches: pack_partition(batches, shared.value, end_id, sequence_length, with_ids),
+            f"id {id_type}, piece int, start long, length long, bin long, place long, ids_crc32 long"
+            + (", ids array<int>" if with_ids else ""),
         ),
         "packed-pieces",
     )
@@ -171,5 +174,5 @@ def pack_documents(
         F.coalesce("new_bin", "bin").alias("sequence_id"),
         (F.col("place") + F.coalesce("shift", F.lit(0))).alias("offset"),
         "ids_crc32",
-        "ids",
+        *ids,
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rankloom.llm.rows import document_key, release_memory, small_side, text_or_empty
-from rankloom.llm.word_encoding import ranges
+from rankloom.llm.tokenizing import ranges
 from rankloom.operators.components import connected_components
 from rankloom.runtime import stored_copy
 

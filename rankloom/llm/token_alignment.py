@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rankloom.llm.rows import release_memory, text_or_empty
-from rankloom.llm.tokenizing import read_definition
-from rankloom.llm.word_encoding import WordEncoder, ranges, text_blocks
+from rankloom.llm.tokenizing import WordEncoder, ranges, read_definition, text_blocks
 from rankloom.runtime import stored_copy
 
 #: How a byte-level tokenizer cuts a text before it merges bytes.
@@ -27,9 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Stands for a word whose tokens do not give its bytes back.
 UNFAITHFUL = 0xFFFFFFFF
 #: Links whose id pairs are looked up together; a longer document is looked up by itself.
-BLOCK_LINKS = 4_000_000
+BLOCK_LINKS = 2_000_000
 #: Bytes of text whose matrices are multiplied at once.
-SPAN_BYTES = 1 << 22
+SPAN_BYTES = 1 << 18
 #: Tokens written out at once for a checksum.
 WRITTEN_AT_ONCE = 1 << 20
 

@@ -1,119 +1,152 @@
-"""Token ids of whole texts, with the words of a text encoded once and remembered."""
+"""Token ids of whole texts, with every distinct word of a block encoded once and many remembered."""
 
 from __future__ import annotations
 
+import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words remembered by one encoder, and as many older ones (together about 150 MB).
-REMEMBERED_WORDS = 400_000
-#: Longest word that is remembered.
-REMEMBERED_LENGTH = 100
+#: Words remembered by one encoder, and the characters they may have together (some 20 MB in all).
+REMEMBERED_WORDS, REMEMBERED_BYTES = 400_000, 1 << 23
 #: Bytes of text encoded at once; a longer text is encoded by itself.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 #: Unicode white space, as the tokenizers' split patterns know it.
-SPACE = "\t-\r \x85\xa0  -     　"
-WORD_WITH_SPACE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+$")
-#: Latin letters, perhaps at the start of a line, followed by ASCII punctuation other than the apostrophe.
-WORD_WITH_MARKS = re.compile(r"(\n?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-&(-/:-@\[-`{-~]*)")
-STARTS_WITH_SPACE = re.compile(f"[{SPACE}]|$")
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Latin letters after a blank, a line feed or nothing, and ASCII punctuation other than the apostrophe behind them.
+WORD_WITH_MARKS = re.compile(r"([ \n]?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]+)")
+#: Stands before every blank and line feed while a text is cut there.
+CUT = "\0"
 
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
 
-class _Words(dict):
-    """Little-endian 32-bit ids of ``" " + word``, encoded when first asked for; None if it is no unit of its own.
 
-    A word that starts a line has the line feed in place of the blank.  Punctuation after a word is a unit of its own and encoded apart from it.
-    When the table is full, only words that are asked for again are kept.
-    """
-
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self.encode = encode
-        self.encode_marks = lru_cache(maxsize=10_000)(encode)
-        self.older: dict[str, bytes | None] = {}
-
-    def __missing__(self, word: str) -> bytes | None:
-        parts = WORD_WITH_MARKS.fullmatch(word)
-        if parts and parts[2]:
-            return self[parts[1]] + self.encode_marks(parts[2])
-        if word in self.older:
-            ids = self.older.pop(word)
-        else:
-            blank, rest = ("", word[1:]) if word.startswith("\n") else (" ", word)
-            ids = None if STARTS_WITH_SPACE.match(rest) else self.encode(blank + word)
-        if len(self) >= REMEMBERED_WORDS:
-            self.older = dict(self)
-            self.clear()
-        if len(word) <= REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
-
-
-class TextEncoder:
+class WordEncoder:
     """Encodes texts with a tokenizer whose tokens never continue past white space after a word.
 
-    That holds for the byte-level and word-end BPE files this package is used
-    with: their split patterns end a token before white space.  The ids are those of encoding
-    the whole text at once; marker strings such as ``<|endoftext|>`` in a text
-    are ordinary text.
-    """
-
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.words = _Words(self._encode)
+    A text is cut before every blank and line feed, and each word, with the white
+    space before it, is encoded by itself.  The words' ids are kept in flat
+    arrays, so a full table takes little memory; it then starts anew with the words
+    of the current block.
 
-    def _encode(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    ``encode_words`` gives the ids of a list of such words.  ``space`` lists the
+    characters that a run of white space may have; a run belongs to the word
+    after it.  ``marks_apart`` says that punctuation behind Latin letters never
+    shares a token with them.
+    """
 
-    def _encode_runs(self, text: str) -> bytes:
-        """Ids of a text with runs of white space, each of which belongs to the word after it."""
-        return b"".join(map(self._encode, WORD_WITH_SPACE.findall(text)))
+    def __init__(
+        self, encode_words: Callable[[list[str]], list[list[int]]], space: str = SPACE, marks_apart: bool = True
+    ) -> None:
+        self.encode_words = encode_words
+        self.run_before_word = re.compile(f"[{space}]*[^{space}]+|[{space}]+$")
+        self.ends_in_space = f"[{space}]$"
+        self.marks_apart = marks_apart
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.string())
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _ids_of_new(self, words: list[str]) -> list[list[int]]:
+        if not self.marks_apart:
+            return self.encode_words(words)
+        parts = [match.groups() if (match := WORD_WITH_MARKS.fullmatch(word)) else (word, "") for word in words]
+        distinct = list({part for pair in parts for part in pair})
+        ids = dict(zip(distinct, self.encode_words(distinct)))
+        return [ids[word] + ids[marks] if marks else ids[word] for word, marks in parts]
+
+    def _places(self, words: pa.StringArray) -> np.ndarray:
+        """Where the table has each of the distinct ``words``; unknown ones are encoded and added."""
+        found = pc.index_in(words, value_set=self.words)
+        if found.null_count:
+            new = words.filter(found.is_null())
+            if len(self.words) + len(new) > REMEMBERED_WORDS or self.words.nbytes > REMEMBERED_BYTES:
+                self._forget()
+                new, found = words, pa.nulls(len(words), pa.int32())
+            ids = self._ids_of_new(new.to_pylist())
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+            places = len(self.words) + np.cumsum(found.is_null().to_numpy(zero_copy_only=False)) - 1
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids = np.concatenate([self.ids, flat])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            return np.where(found.is_null().to_numpy(zero_copy_only=False), places, found.fill_null(0).to_numpy())
+        return found.to_numpy()
+
+    def encode_block(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``texts`` and where each text's ids end."""
+        cut = pc.replace_substring(pc.replace_substring(texts, " ", f"{CUT} "), "\n", f"{CUT}\n")
+        split = pc.split_pattern(cut, CUT)
+        lengths = pc.list_value_length(split).to_numpy()
+        coded = split.flatten().dictionary_encode()
+        words, unit = coded.dictionary, coded.indices.to_numpy()
+        last = np.cumsum(lengths)
+        # A word before the cut that ends in white space belongs to a longer run, and so to the next word.
+        in_run = pc.match_substring_regex(words, self.ends_in_space).to_numpy(zero_copy_only=False)[unit]
+        in_run[last - 1] = False
+        odd = np.unique(np.searchsorted(last, np.flatnonzero(in_run), "right"))
+        odd = np.union1d(odd, np.flatnonzero(pc.match_substring(texts, CUT).to_numpy(zero_copy_only=False)))
+        if odd.size:
+            pieces = [self.run_before_word.findall(text) for text in texts.take(pa.array(odd)).to_pylist()]
+            own = pa.array([word for text in pieces for word in text], pa.string())
+            keep = np.ones(len(texts), bool)
+            keep[odd] = False
+            flat = pa.concat_arrays([words.take(coded.indices.filter(pa.array(np.repeat(keep, lengths)))), own])
+            order = np.concatenate([np.flatnonzero(keep), odd])
+            lengths = np.concatenate([lengths[keep], [len(text) for text in pieces]]).astype(np.int64)
+            starts = np.cumsum(lengths) - lengths
+            back = np.argsort(order)
+            coded = flat.dictionary_encode()
+            words, unit = coded.dictionary, coded.indices.to_numpy()
+            unit = unit[ranges(starts[back], lengths[back])]
+            last = np.cumsum(lengths[back])
+        place = self._places(words)[unit]
+        sizes = self.ends[place + 1] - self.ends[place]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[ranges(self.ends[place], sizes)], ends[last]
 
     def encode(self, texts: pa.StringArray, end_id: int) -> Iterator[np.ndarray]:
         """Ids of each text and ``end_id``, as unsigned 32-bit integers."""
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // BLOCK_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
-        for start, stop in zip(cuts, cuts[1:]):
-            if start < stop:
-                ids, ends = self._encode_block(texts.slice(start, stop - start))
-                yield from np.split(np.insert(ids, ends, end_id), ends[:-1] + np.arange(1, len(ends)))
-
-    def _encode_block(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts and where each text's ids end; every distinct word is looked up once."""
-        split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
-        words = split.flatten().dictionary_encode()
-        coded = list(map(self.words.__getitem__, words.dictionary.to_pylist()))
-        unit = words.indices.to_numpy().astype(np.int64)
-        last = np.cumsum(pc.list_value_length(split).to_numpy())
-        first = np.concatenate([[0], last[:-1]])
-        opening = unit[first]
-        unit[first] = len(coded) + np.arange(len(texts))  # a text's first word has no blank before it
-        in_runs = np.array([ids is None for ids in coded] + [False] * len(texts))[unit]
-        odd = set(np.unique(np.searchsorted(last, np.flatnonzero(in_runs), "right")).tolist())
-        coded = [ids or b"" for ids in coded]
-        for place, word in enumerate(words.dictionary.take(pa.array(opening)).to_pylist()):
-            coded.append(self._encode_runs(texts[place].as_py()) if place in odd else self._encode(word))
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        starts = np.cumsum(sizes) - sizes
-        taken = sizes[unit]
-        for place in odd:  # encoded whole, in place of its first word
-            taken[first[place] + 1 : last[place]] = 0
-        ends = np.cumsum(taken)
-        ids = np.frombuffer(b"".join(coded), "<u4")[np.repeat(starts[unit] - ends + taken, taken) + np.arange(ends[-1])]
-        return ids, ends[last - 1]
+        for block in text_blocks(texts):
+            ids, ends = self.encode_block(block)
+            yield from np.split(np.insert(ids, ends, end_id), ends[:-1] + np.arange(1, len(ends)))
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start`` to ``start + size - 1`` of every range, one after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def text_blocks(texts: pa.StringArray) -> Iterator[pa.StringArray]:
+    """Cut an array of texts into blocks of about ``BLOCK_BYTES``."""
+    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // BLOCK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+    for start, stop in zip(cuts, cuts[1:]):
+        if start < stop:
+            yield texts.slice(start, stop - start)
 
 
 @lru_cache(maxsize=2)
-def text_encoder(definition: str) -> TextEncoder:
-    """One encoder per worker process and tokenizer, so that later tasks know the words of earlier ones."""
-    return TextEncoder(definition)
+def text_encoder(definition: str) -> WordEncoder:
+    """One encoder per worker process and tokenizer file, so that later tasks know the words of earlier ones.
+
+    The ids are those of the plain library call on the whole text; a marker such as
+    ``<|endoftext|>`` in a text gives its own id.
+    """
+    tokenizer = Tokenizer.from_str(definition)
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        return [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    return WordEncoder(encode_words)
 
 
 def read_definition(path: str) -> str:

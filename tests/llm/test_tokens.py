@@ -21,7 +21,6 @@ DOCS = "doc_id long, text string, start string, ids int"
 
 def plain_ids(name, text):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -33,7 +32,6 @@ def checksum(ids):
 def test_remembered_words_give_the_ids_of_the_whole_text(name):
     encoder = text_encoder(read_definition(tokenizer_file(name)))
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
 
     @settings(max_examples=400, deadline=None)
     @given(st.text(st.sampled_from(list(SPACE.replace("-", "")) + list("  ab'sS9.!éΣ\x1ć你")), max_size=24))
