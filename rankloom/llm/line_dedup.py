@@ -21,8 +21,6 @@ WINDOWS = ((CHARACTERS_PER_EDIT, 3), (20, 6), (40, 12), (80, 16))
 SAMPLED = 8
 #: Lines with one window in common that are compared at once; of more, neighbours are linked first.
 CROWD = 16
-#: Size of the group labels up to which they are sent to every executor, so that the lines need no shuffle.
-BROADCAST_CHARACTERS = 1 << 26
 #: Characters hashed at once, few enough for the processor's cache.
 BLOCK = 1 << 15
 
@@ -132,26 +130,27 @@ def _plain() -> Column:
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between the texts of ``pairs (line_hash, other)`` that are similar."""
+    """Links ``(a, b, x, y)`` between similar lines of ``pairs (line_hash, other)``: their keys and their hashes."""
     pairs = stored_copy(
         pairs.select(F.least("line_hash", "other").alias("x"), F.greatest("line_hash", "other").alias("y")).distinct(),
         "line-pairs",
     )
     wanted = stored_copy(pairs.select(F.col("x").alias("line_hash")).union(pairs.select("y")).distinct(), "paired-lines")
     texts = stored_copy(
-        lines.join(small_side(wanted), "line_hash", "left_semi").select("line_hash", _plain().alias("plain")).distinct(),
+        lines.join(small_side(wanted), "line_hash", "left_semi").select("line_hash", "key", _plain().alias("plain"))
+        .dropDuplicates(["key"]),
         "line-texts",
     )
-    a = texts.select(F.col("line_hash").alias("x"), F.col("plain").alias("a"))
-    b = texts.select(F.col("line_hash").alias("y"), F.col("plain").alias("b"))
-    within = "levenshtein(a, b, cast(greatest(length(a), length(b)) div {} as int)) >= 0"
+    a = texts.select(F.col("line_hash").alias("x"), F.col("key").alias("a"), F.col("plain").alias("one"))
+    b = texts.select(F.col("line_hash").alias("y"), F.col("key").alias("b"), F.col("plain").alias("two"))
+    within = "levenshtein(one, two, cast(greatest(length(one), length(two)) div {} as int)) >= 0"
     few, enough = (F.expr(within.format(n)) for n in (4 * CHARACTERS_PER_EDIT, CHARACTERS_PER_EDIT))
     alike = few | enough  # most similar lines differ little, which is found in a quarter of the time
-    return stored_copy(pairs.join(a, "x").join(b, "y").filter(alike).select("a", "b"), "line-links")
+    return stored_copy(pairs.join(a, "x").join(b, "y").filter(alike).select("a", "b", "x", "y"), "line-links")
 
 
 def similar_line_links(lines: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that connect the similar plain texts of ``lines (line, changed, line_hash)``.
+    """Links ``(a, b)`` that connect the keys of similar ``lines (line, changed, key, line_hash)``.
 
     Lines that share a sampled window, at places that few enough edits can
     explain, are compared in full.  Where many lines share one, neighbours are
@@ -169,7 +168,7 @@ def similar_line_links(lines: DataFrame) -> DataFrame:
         "line-meetings",
     )
     links = _similar(met.filter("other is not null"), lines)
-    hashes = links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
+    hashes = links.select(F.col("x").alias("a"), F.col("y").alias("b"))
     groups = connected_components(hashes).withColumnRenamed("node", "line_hash")
     crowds = stored_copy(
         met.filter("other is null").drop("other").join(groups, "line_hash", "left")
@@ -181,7 +180,7 @@ def similar_line_links(lines: DataFrame) -> DataFrame:
     apart = (F.col("a.bits") == F.col("b.bits")) & (F.col("a.component") < F.col("b.component"))
     near = shift * CHARACTERS_PER_EDIT <= F.greatest("a.size", "b.size")
     rest = a.join(b, apart & near).select("a.line_hash", F.col("b.line_hash").alias("other"))
-    return links.union(_similar(rest, lines))
+    return links.union(_similar(rest, lines)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -189,8 +188,13 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Returns ``id_column, line_no, line, line_group, kept``.  Lines are compared
     in lower case without punctuation; of each group the first occurrence by id and
-    position stays.  Lines without letters or digits always stay and have no group.
-    A null text is one empty line, and other columns are ignored.
+    position stays, one of a null id before all others.  ``line_group`` is a digest that all lines of
+    a group have.  Lines without letters or digits always stay and have no group.
+    A null text is one empty line, repeated rows give repeated lines of which one
+    stays, other columns are ignored, and an empty table gives an empty result.
+
+    Texts are stored once, with the lines, and only compared lines are copied; groups are
+    settled on digests of 16 bytes.
     """
     plain = F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}\p{M}\p{N}]+", " "))
     lines = stored_copy(
@@ -206,19 +210,17 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "lines",
     )
     place = F.struct("id", "row", "line_no")
-    parts = connected_components(similar_line_links(lines)).select(
-        F.unhex(F.md5("node")).alias("key"), F.col("component").alias("similar")
-    )
+    parts = connected_components(similar_line_links(lines)).select(F.col("node").alias("key"), "component")
     texts = lines.filter("key is not null").groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    repeated = stored_copy(texts.join(parts, "key", "left").filter("n > 1 or similar is not null"), "repeated-lines")
-    group = F.coalesce(F.unhex(F.md5("similar")), "key")
-    kept = repeated.groupBy(group.alias("group")).agg(F.min("first").alias("keep"))
-    labels = stored_copy(
-        repeated.select("key", "similar", group.alias("group")).join(kept, "group").drop("group"), "line-labels"
+    repeated = stored_copy(
+        texts.join(parts, "key", "left").filter("n > 1 or component is not null")
+        .select("key", "first", F.coalesce("component", "key").alias("group")),
+        "repeated-lines",
     )
-    characters = labels.agg(F.sum(F.coalesce(F.length("similar"), F.lit(0)) + 64)).first()[0] or 0
-    return lines.join(F.broadcast(labels) if characters <= BROADCAST_CHARACTERS else labels, "key", "left").select(
+    kept = repeated.groupBy("group").agg(F.min("first").alias("keep"))
+    labels = stored_copy(repeated.select("key", "group").join(kept, "group"), "line-labels")
+    return lines.join(small_side(labels), "key", "left").select(
         F.col("id").alias(id_column), "line_no", "line",
-        F.when(F.col("key").isNotNull(), F.coalesce("similar", _plain())).alias("line_group"),
+        F.lower(F.hex(F.coalesce("group", "key"))).alias("line_group"),
         F.coalesce(place.eqNullSafe(F.col("keep")) | F.col("keep").isNull(), F.lit(True)).alias("kept"),
     )
