@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_byte_files(parts: DataFrame, path: str, separator: str) -> None:
+def write_byte_files(parts: DataFrame, path: str, separator: str, rows_per_file: int = 0) -> None:
     """Write ``parts (data binary)`` to one file per partition, each row followed by ``separator``.
 
+    With ``rows_per_file`` a partition starts a new file after that many rows.
+
     Spark's text writer passes the bytes through unchanged and commits files
     task by task, so a lost executor leaves no half-written file behind.
     """
-    writer = parts.select(F.col("data").cast("string")).write.option("maxRecordsPerFile", 0)
+    writer = parts.select(F.col("data").cast("string")).write.option("maxRecordsPerFile", rows_per_file)
     writer.option("lineSep", separator).text(path)
 
 

@@ -1,8 +1,8 @@
 """Context-mixing range coder for token ids; many blocks are coded side by side.
 
-Blocks are independent: each starts with a fresh model and a fresh coder. One
-step codes the next id of every block, so all arithmetic is on arrays with one
-entry per block.
+Blocks are independent: each starts with a fresh coder and a fresh model, whose
+order 0 is a table of id frequencies that all blocks are given. One step codes the
+next id of every block, so all arithmetic is on arrays with one entry per block.
 """
 
 from __future__ import annotations
@@ -11,46 +11,47 @@ import numpy as np
 
 #: Ids per block; the last block of a run may be shorter.
 BLOCK_IDS = 4096
-#: Steps after which the order-0 distribution is computed anew.
-REFRESH = 256
+#: Ids are below this.
+IDS = 1 << 16
 CONTEXTS = 4096
-#: Parts of an interval: 10 bits for the mix of orders, 10 for an id's high byte, 8 for its low byte.
-TOTAL_BITS = 28
+#: Parts of an interval: 10 bits for the mix of orders, 18 for the frequencies of ids.
+SHARE_BITS = 18
+TOTAL_BITS = 10 + SHARE_BITS
 U64 = np.uint64
 
 
+def id_shares(ids: np.ndarray) -> np.ndarray:
+    """Frequencies of ``ids``, scaled to a sum of ``2**SHARE_BITS``; every id that occurs has a share."""
+    counts = np.bincount(ids, minlength=IDS)
+    spare = (1 << SHARE_BITS) - np.count_nonzero(counts)
+    shares = (counts > 0) + counts * spare // max(len(ids), 1)
+    shares[counts.argmax()] += (1 << SHARE_BITS) - shares.sum()
+    return shares.astype(np.uint32)
+
+
 class MixedModel:
     """Predicts the next id of each block from the previous none, one and two ids.
 
     Orders 1 and 2 name the id that last followed the context, weighted by how
     often guesses of the same confidence came true; the rest of the
-    probability goes to order 0, the frequencies of the ids' high bytes.
+    probability goes to order 0, the given frequencies of the ids.
     """
 
-    def __init__(self, blocks: int) -> None:
+    def __init__(self, blocks: int, shares: np.ndarray) -> None:
         self.rows = np.arange(blocks)
         self.context_rows = self.rows * CONTEXTS
         self.level_rows = self.rows * 8
         #: For each context of orders 1 and 2 the id that last followed, and above it how often that guess came true.
         self.cells = [np.zeros(blocks * CONTEXTS, np.uint32) for _ in range(2)]
         self.hits = [np.full(blocks * 8, start, np.int64) for start in (6000, 9000)]
-        self.counts = np.ones((blocks, 256), np.int32)
+        self.shares = shares.astype(np.int64)
+        self.starts = np.cumsum(self.shares) - self.shares
+        self.slots = np.repeat(np.arange(IDS, dtype=np.uint16), shares)
         self.previous = np.zeros(blocks, np.int64)
         self.before = np.zeros(blocks, np.int64)
-        self.step = 0
-
-    def _refresh(self) -> None:
-        total = self.counts.sum(axis=1, keepdims=True)
-        share = 1 + self.counts * 768 // total
-        share[:, 0] += 1024 - share.sum(axis=1)
-        ends = np.cumsum(share, axis=1)
-        self.parts = ((ends - share).astype(np.int64) << 16 | share).ravel()
-        self.slots = np.repeat(np.tile(np.arange(256, dtype=np.uint8), len(share)), share.ravel())
 
     def predict(self) -> None:
         """Set guesses and weights (of 1024) of orders 1 and 2 for the next id of every block."""
-        if self.step % REFRESH == 0:
-            self._refresh()
         one = self.context_rows + (self.previous * 40503 >> 4) % CONTEXTS
         two = self.context_rows + ((self.previous * 40503 ^ self.before * 30011) >> 4) % CONTEXTS
         self.at = one, two
@@ -65,23 +66,19 @@ class MixedModel:
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each id's part of the interval."""
-        high, low = ids >> 8, ids & 255
-        part = self.parts.take(self.rows * 256 + high)
-        size = self.rest * (part & 0xFFFF)
-        start = (1024 - self.rest << 18) + self.rest * (part >> 16 << 8) + size * low
+        size = self.rest * self.shares.take(ids)
+        start = (1024 - self.rest << SHARE_BITS) + self.rest * self.starts.take(ids)
         by_one = (ids == self.guess[0]) & (self.weight1 > 0)
         by_two = (ids == self.guess[1]) & (self.weight2 > 0)
-        start = np.where(by_two, 0, np.where(by_one, self.weight2 << 18, start))
-        size = np.where(by_two, self.weight2 << 18, np.where(by_one, self.weight1 << 18, size))
+        start = np.where(by_two, 0, np.where(by_one, self.weight2 << SHARE_BITS, start))
+        size = np.where(by_two, self.weight2 << SHARE_BITS, np.where(by_one, self.weight1 << SHARE_BITS, size))
         return start, size
 
     def lookup(self, points: np.ndarray) -> np.ndarray:
         """The ids whose parts of the interval hold ``points``."""
-        mixed = points >> 18
-        inside = np.maximum(points - (1024 - self.rest << 18), 0) // self.rest
-        high = self.slots.take(self.rows * 1024 + (inside >> 8)).astype(np.int64)
-        part = self.parts.take(self.rows * 256 + high)
-        ids = (high << 8) + (inside - (part >> 16 << 8)) // (part & 0xFFFF)
+        mixed = points >> SHARE_BITS
+        inside = np.maximum(points - (1024 - self.rest << SHARE_BITS), 0) // self.rest
+        ids = self.slots.take(inside).astype(np.int64)
         by_order = np.where(mixed < self.weight2, self.guess[1], self.guess[0])
         return np.where(mixed < 1024 - self.rest, by_order, ids)
 
@@ -92,24 +89,22 @@ class MixedModel:
             chance = self.chance[order]
             self.hits[order][self.level[order]] = chance + ((hit * 60000 - chance) >> 5)
             self.cells[order][self.at[order]] = ids | np.minimum(self.trust[order] + 1, 7) * hit << 16
-        self.counts.reshape(-1)[self.rows * 256 + (ids >> 8)] += 24
         self.before, self.previous = self.previous, ids
-        self.step += 1
 
     def keep(self, blocks: int) -> None:
         """Go on with the first ``blocks`` blocks only."""
         self.rows, self.context_rows, self.level_rows = (
             x[:blocks] for x in (self.rows, self.context_rows, self.level_rows)
         )
-        self.previous, self.before, self.counts = self.previous[:blocks], self.before[:blocks], self.counts[:blocks]
+        self.previous, self.before = self.previous[:blocks], self.before[:blocks]
 
 
 def _lengths(n: int) -> list[int]:
     return [min(BLOCK_IDS, n - start) for start in range(0, n, BLOCK_IDS)]
 
 
-def encode(ids: np.ndarray) -> list[bytes]:
-    """Code ids below 65,536 in blocks of ``BLOCK_IDS``; one byte string per block."""
+def encode(ids: np.ndarray, shares: np.ndarray) -> list[bytes]:
+    """Code ids in blocks of ``BLOCK_IDS``, one byte string per block; each id needs a share in ``shares``."""
     lengths = _lengths(len(ids))
     blocks = len(lengths)
     if not blocks:
@@ -120,7 +115,7 @@ def encode(ids: np.ndarray) -> list[bytes]:
     words = np.zeros((blocks, BLOCK_IDS + 3), np.uint32)
     used = np.zeros(blocks, np.int64)
     low, width = np.zeros(blocks, U64), np.full(blocks, 2**64 - 1, U64)
-    model = MixedModel(blocks)
+    model = MixedModel(blocks, shares)
 
     def close(block: int) -> None:
         words[block, used[block]], words[block, used[block] + 1] = low[block] >> U64(32), low[block] & U64(2**32 - 1)
@@ -154,8 +149,8 @@ def encode(ids: np.ndarray) -> list[bytes]:
     return [words[block, : used[block]].astype("<u4").tobytes() for block in range(blocks)]
 
 
-def decode(coded: list[bytes], n: int) -> np.ndarray:
-    """The ``n`` ids that ``encode`` made ``coded`` from."""
+def decode(coded: list[bytes], n: int, shares: np.ndarray) -> np.ndarray:
+    """The ``n`` ids that ``encode`` made ``coded`` from with the same ``shares``."""
     lengths = _lengths(n)
     blocks = len(lengths)
     if not blocks:
@@ -166,7 +161,7 @@ def decode(coded: list[bytes], n: int) -> np.ndarray:
     point = words[:, 0] << U64(32) | words[:, 1]
     used, width = np.full(blocks, 2), np.full(blocks, 2**64 - 1, U64)
     steps = np.zeros((BLOCK_IDS, blocks), np.uint16)
-    model = MixedModel(blocks)
+    model = MixedModel(blocks, shares)
     for step in range(lengths[0]):
         if step == lengths[-1] and blocks > 1:
             model.keep(blocks - 1)

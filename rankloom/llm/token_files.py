@@ -3,11 +3,12 @@
 A file is a row of groups. A group holds whole documents:
 
 * ``TIDS``, then four little-endian 32-bit numbers: documents, blocks, bytes of the document table, and its checksum
-* the document table, deflated: ids (64-bit), a byte each that is 1 for a null id, token counts (64-bit)
+* the document table, deflated: ids (64-bit), a byte each that is 1 for a null id, token counts (64-bit),
+  then the group's shares of the ids 0 to 65,535 (32-bit, all first bytes, then all second ones, and so on)
 * for each block of up to 4096 ids: size in bytes and checksum (32-bit each), then the range-coded ids
 * the end mark ``ENDT``
 
-Every block can be decoded without the others of its group.
+Every block can be decoded with the shares alone, without the other blocks of its group.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ HEADER = struct.Struct("<4s4I")
 BLOCK_HEADER = struct.Struct("<2I")
 #: Ids that a task gathers before it writes a group.
 GROUP_IDS = 5_000_000
+#: Groups after which a new file starts, so that no file outgrows what a reading task can hold.
+GROUPS_PER_FILE = 8
 
 
 class DamagedTokenFile(ValueError):
@@ -42,13 +45,15 @@ def encode_group(doc_ids: list[int | None], tokens: list[np.ndarray]) -> bytes:
     ids = np.concatenate(tokens)
     if ids.size and ids.max() > 0xFFFF:
         raise ValueError("token files hold ids below 65,536")
+    shares = range_coder.id_shares(ids)
     table = zlib.compress(
         np.array([doc_id or 0 for doc_id in doc_ids], "<i8").tobytes()
         + bytes(doc_id is None for doc_id in doc_ids)
-        + np.array([len(t) for t in tokens], "<i8").tobytes(),
+        + np.array([len(t) for t in tokens], "<i8").tobytes()
+        + shares.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(),
         1,
     )
-    blocks = range_coder.encode(ids)
+    blocks = range_coder.encode(ids, shares)
     parts = [HEADER.pack(MAGIC, len(doc_ids), len(blocks), len(table), zlib.crc32(table)), table]
     for block in blocks:
         parts += [BLOCK_HEADER.pack(len(block), zlib.crc32(block)), block]
@@ -72,15 +77,16 @@ def decode_groups(content: bytes) -> Iterator[tuple[list[int | None], np.ndarray
         if magic != MAGIC:
             raise DamagedTokenFile(f"no group at byte {at - HEADER.size}")
         table = zlib.decompress(take(table_size, table_sum))
-        if len(table) != 17 * n_docs:
+        if len(table) != 17 * n_docs + 4 * range_coder.IDS:
             raise DamagedTokenFile("the document table does not fit its header")
         doc_ids = np.frombuffer(table, "<i8", n_docs).tolist()
         missing = table[8 * n_docs : 9 * n_docs]
         counts = np.frombuffer(table, "<i8", n_docs, 9 * n_docs)
+        shares = np.frombuffer(table, np.uint8, -1, 17 * n_docs).reshape(4, -1).T.copy().view("<u4").ravel()
         blocks = [take(*BLOCK_HEADER.unpack(take(BLOCK_HEADER.size))) for _ in range(n_blocks)]
         if take(len(END_MARK)) != END_MARK.encode():
             raise DamagedTokenFile(f"no end mark at byte {at - len(END_MARK)}")
-        ids = range_coder.decode(blocks, int(counts.sum()))
+        ids = range_coder.decode(blocks, int(counts.sum()), shares)
         yield [None if gone else doc_id for doc_id, gone in zip(doc_ids, missing)], counts, ids
 
 
@@ -128,7 +134,7 @@ def write_token_files(
         .drop("mark")
     )
     groups = ordered.mapInArrow(lambda batches: encode_partition(batches, shared.value, end_id), "data binary")
-    write_byte_files(groups, path, END_MARK)
+    write_byte_files(groups, path, END_MARK, GROUPS_PER_FILE)
 
 
 def documents_of(batches: Iterable[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:

@@ -47,12 +47,24 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name):
 def test_coded_ids_come_back(n):
     draw = np.random.default_rng(n)
     for ids in (draw.zipf(1.2, n) % 65536, draw.integers(0, 65536, n), np.full(n, 65535), np.arange(n) % 5):
-        blocks = range_coder.encode(ids)
+        shares = range_coder.id_shares(ids)
+        blocks = range_coder.encode(ids, shares)
         assert len(blocks) == -(-n // range_coder.BLOCK_IDS)
-        assert np.array_equal(range_coder.decode(blocks, n), ids)
+        assert np.array_equal(range_coder.decode(blocks, n, shares), ids)
         if blocks:
             last = n - (len(blocks) - 1) * range_coder.BLOCK_IDS
-            assert np.array_equal(range_coder.decode(blocks[-1:], last), ids[-last:])
+            assert np.array_equal(range_coder.decode(blocks[-1:], last, shares), ids[-last:])
+
+
+def test_coded_words_take_less_room_than_deflated_ones():
+    draw = np.random.default_rng(3)
+    follower = draw.permutation(20000)
+    ids = draw.zipf(1.3, 200_000) % 20000
+    repeats = np.flatnonzero(draw.random(len(ids) - 1) < 0.3)
+    ids[repeats + 1] = follower[ids[repeats]]
+    blocks = range_coder.encode(ids, range_coder.id_shares(ids))
+    deflated = [zlib.compress(part.astype("<u2").tobytes()) for part in np.split(ids, range(4096, len(ids), 4096))]
+    assert sum(map(len, blocks)) < 0.9 * sum(map(len, deflated))
 
 
 def test_token_files_hold_all_documents_in_order(spark, tmp_path):
