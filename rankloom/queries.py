@@ -23,7 +23,9 @@ from rankloom.runtime import scratch_path
 from rankloom.sources import graph as graph_src
 from rankloom.sources import ranks as ranks_src
 from rankloom.sources import state as state_src
+from rankloom.operators.clicks import click_depth as click_depth_of
 from rankloom.operators.components import graph_islands as graph_islands_of
+from rankloom.operators.neighbours import link_density
 
 # Iterations used by the jobs over the edge table, which has no header.
 PAIRS_ITERATIONS = 3
@@ -32,6 +34,8 @@ CHANGE_ITERATIONS = 10
 CONVERGENCE_LIMIT = 50
 # Iterations that a run stopped midway still has to do.
 REMAINING_ITERATIONS = 5
+# Page from which clicks are counted.
+START_PAGE = "https://hub.example.org/index"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -287,6 +291,16 @@ def graph_islands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph_islands_of(_edges(spark, tables_dir))
 
 
+def click_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fewest clicks from the start page to every page of the graph file, and the page before it on the way."""
+    return click_depth_of(_edges(spark, tables_dir), START_PAGE)
+
+
+def link_farms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How densely the neighbours of every page of the graph file link to each other."""
+    return link_density(_edges(spark, tables_dir))
+
+
 def rank_convergence_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per URL host of the graph file, the iteration from which its total rank stays put."""
     header, edges = _graph(spark, tables_dir)

@@ -78,6 +78,13 @@ class BatchLog:
             .withColumn("batch_id", batch.cast("long"))
         )
 
+    def last(self, part: str, schema: str) -> DataFrame:
+        """The rows of the newest committed batch of ``part`` alone."""
+        found = self.committed(part)
+        if not found:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(found[max(found)])
+
     def latest(self, part: str, schema: str, key: list[str]) -> DataFrame:
         """The newest row of every key over all committed batches."""
         rows = self.read(part, schema)

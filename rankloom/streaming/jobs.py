@@ -1,7 +1,7 @@
 """Streaming jobs that keep graph tables current while input arrives.
 
-Every job reads a streaming DataFrame, keeps its running state in Spark's
-checkpointed state store (stateful aggregation) and hands each micro-batch
+Every job reads a streaming DataFrame, keeps running counts, where it has any, in
+Spark's checkpointed state store (stateful aggregation) and hands each micro-batch
 to a :class:`BatchLog`, so a stopped job resumes from its checkpoint with no
 lost or doubled rows.  The ``*_stream`` functions at the bottom run a job
 over a stored table until every row has arrived and return the final table.
@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.text import first_two_tokens, parse_rank, tokens
+from rankloom.plans.propagation import link_ranks
 from rankloom.runtime import is_folder, scratch_path
 from rankloom.streaming.batch_log import BatchLog
 
 EDGE_ROWS = "line_no BIGINT, src STRING, dst STRING"
 REJECTED_LINES = "line_no BIGINT, text STRING"
 HELD_LINES = "line_no BIGINT, text STRING"
+LINK_COUNTS = "src STRING, dst STRING, links BIGINT"
+# Iterations of the ranking that follows a stream of links.
+STREAM_ITERATIONS = 3
 
 
 # -- degree, adjacency and rank tables -----------------------------------------
@@ -41,18 +45,48 @@ def read_degree_table(log: BatchLog, side: str) -> DataFrame:
     return log.latest("degrees", f"node STRING, {name} BIGINT", ["node"])
 
 
+def _counted(links: DataFrame) -> DataFrame:
+    return links.groupBy("src", "dst").agg(F.count("*").alias("links"))
+
+
 def start_adjacency_table(edges: DataFrame, log: BatchLog, checkpoint: str, trigger=None):
-    """Keep ``node, outlinks`` current; each batch upserts the lists of the sources it touched."""
-    lists = edges.groupBy(F.col("src").alias("node")).agg(F.collect_list("dst").alias("outlinks"))
+    """Log every batch's links, each distinct one once with its count.
+
+    A new link of a source with many adds one row; its list is put together on reading.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch_id, {"adjacency": batch.select("node", F.sort_array("outlinks").alias("outlinks"))})
+        log.write(batch_id, {"links": _counted(batch)})
 
-    return _start(lists, sink, checkpoint, trigger)
+    return _start(edges, sink, checkpoint, trigger, mode="append")
 
 
 def read_adjacency_table(log: BatchLog) -> DataFrame:
-    return log.latest("adjacency", "node STRING, outlinks ARRAY<STRING>", ["node"])
+    """``node, outlinks`` over all links so far: sorted, with repeated links and links to itself."""
+    links = log.read("links", LINK_COUNTS).groupBy("src", "dst").agg(F.sum("links").cast("int").alias("n"))
+    repeated = links.select(F.col("src").alias("node"), F.expr("array_repeat(dst, n)").alias("targets"))
+    return repeated.groupBy("node").agg(F.sort_array(F.flatten(F.collect_list("targets"))).alias("outlinks"))
+
+
+def start_link_ranking(edges: DataFrame, log: BatchLog, checkpoint: str, iterations: int, trigger=None):
+    """Rank all links so far anew after every batch.
+
+    The links of a batch are logged before its ranks.  A job stopped in between finds them
+    there when the batch comes again, and only ranks.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch_id, {"links": _counted(batch)})
+        if not log.is_committed(batch_id, "link-ranks"):
+            ranks = link_ranks(log.read("links", LINK_COUNTS), iterations, counts="links")
+            log.write(batch_id, {"link-ranks": ranks})
+
+    return _start(edges, sink, checkpoint, trigger, mode="append")
+
+
+def read_link_ranks(log: BatchLog) -> DataFrame:
+    """``node, rank`` as of the last batch that was ranked."""
+    return log.last("link-ranks", "node STRING, rank DOUBLE")
 
 
 def start_rank_table(lines: DataFrame, log: BatchLog, checkpoint: str, trigger=None):
@@ -194,6 +228,15 @@ def adjacency_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_adjacency_table(log)
 
 
+def ranks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks of the edge table after three iterations, kept current while its links arrive."""
+    root = scratch_path(spark, "link-ranks")
+    log = BatchLog(spark, root + "/table")
+    edges = _stream_table(spark, tables_dir, "link_pairs")
+    _run(start_link_ranking(edges, log, root + "/checkpoint", STREAM_ITERATIONS))
+    return read_link_ranks(log)
+
+
 def rank_files_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "rank-files")
     log = BatchLog(spark, root + "/table")

@@ -4,17 +4,21 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from rankloom.plans.propagation import link_ranks
 from rankloom.streaming.batch_log import BatchLog
 from rankloom.streaming.jobs import (
     read_adjacency_table,
     read_degree_table,
     read_edge_table,
+    read_link_ranks,
     read_rank_table,
     start_adjacency_table,
     start_degree_table,
     start_edge_ingest,
+    start_link_ranking,
     start_rank_table,
 )
 
@@ -118,3 +122,26 @@ def test_latest_rank_line_wins(spark, scratch_dir):
     assert got == {"A": (0.5, "part-r-00001"), "B": (2.0, "part-r-00000")}
     rejected = log.read("rejected", "file STRING, line_no BIGINT, text STRING").select(F.col("line_no"))
     assert sorted(r.line_no for r in rejected.collect()) == [0, 1]
+
+
+def test_ranks_follow_the_links_across_a_restart(spark, scratch_dir):
+    src, ckpt = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "ckpt")
+    log = BatchLog(spark, os.path.join(scratch_dir, "table"))
+    assert read_link_ranks(log).collect() == []
+    for stop in (1, 3):
+        drop_files(src, f"until{stop}", ["src", "dst"], PAIRS[:1] if stop == 1 else PAIRS[1:])
+        wait(start_link_ranking(stream(spark, src, "src STRING, dst STRING"), log, ckpt, 3))
+        so_far = [link for rows in PAIRS[:stop] for link in rows]
+        want = dict(link_ranks(spark.createDataFrame(so_far, "src STRING, dst STRING"), 3).collect())
+        assert dict(read_link_ranks(log).collect()) == pytest.approx(want)
+
+
+def test_a_new_link_adds_one_row_to_the_adjacency_log(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    drop_files(src, "p", ["src", "dst"], [[("hub", str(i)) for i in range(50)], [("hub", "7"), ("hub", "7")]])
+    log = BatchLog(spark, os.path.join(scratch_dir, "adj"))
+    wait(start_adjacency_table(stream(spark, src, "src STRING, dst STRING"), log, os.path.join(scratch_dir, "c")))
+    written = log.read("links", "src STRING, dst STRING, links BIGINT").groupBy("batch_id").count()
+    assert dict(written.collect()) == {0: 50, 1: 1}
+    ((node, outlinks),) = read_adjacency_table(log).collect()
+    assert (node, outlinks) == ("hub", sorted([str(i) for i in range(50)] + ["7", "7"]))
