@@ -372,6 +372,20 @@ SELECT node AS host, r AS rank,
        (SELECT COUNT(DISTINCT src) FROM kept WHERE dst = node AND src <> dst) AS linking_hosts
 FROM ranked"""
 
+RANKS_STREAM = LINK_RANKS
+
+LINK_FARMS = _with(_FILE_EDGES) + """,
+near AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+sizes AS (SELECT a, COUNT(*) AS n FROM near GROUP BY a),
+linked AS (
+  SELECT one.a, COUNT(*) AS n FROM near one JOIN near two ON one.b = two.a
+  JOIN near three ON three.a = two.b AND three.b = one.a
+  WHERE one.b < two.b GROUP BY one.a)
+SELECT node, COALESCE(sizes.n, 0) AS neighbours, COALESCE(linked.n, 0) AS linked_pairs,
+       CASE WHEN sizes.n > 1 THEN COALESCE(linked.n, 0) / (sizes.n * (sizes.n - 1) / 2) END AS density
+FROM (SELECT src AS node FROM edges UNION SELECT dst FROM edges)
+LEFT JOIN sizes ON sizes.a = node LEFT JOIN linked ON linked.a = node"""
+
 MALFORMED_STATE_LINES = f"""
 WITH st AS (SELECT line_no, {_TOKENS.format(col="text")} AS t FROM state_lines),
 p AS (SELECT line_no, t[1] AS node, len(t) AS n,
@@ -466,6 +480,8 @@ def statements() -> dict[str, str]:
         "rerank_with_new_links": RERANK_WITH_NEW_LINKS,
         "recrawl_graph": RECRAWL_GRAPH,
         "rank_hosts": RANK_HOSTS,
+        "link_farms": LINK_FARMS,
+        "ranks_stream": RANKS_STREAM,
         "rank_contributions": RANK_CONTRIBUTIONS,
         "sum_contributions": SUM_CONTRIBUTIONS,
         "iterate_state_file": ITERATE_STATE_FILE,
