@@ -16,7 +16,7 @@ from rankloom.operators.contributions import rank_contributions, sum_contributio
 from rankloom.operators.graph import build_adjacency
 from rankloom.plans.propagation import LinkGraph, link_ranks
 from rankloom.runtime import GraphDataError, latest_version, mark_complete, next_version, stored_copy
-from rankloom.sources.graph import read_graph, write_graph
+from rankloom.sources.graph import read_graph, read_graph_once, write_graph
 from rankloom.sources.ranks import read_unique_ranks, read_written_ranks, write_ranks
 from rankloom.sources.state import (
     check_state,
@@ -34,16 +34,19 @@ def rank_graph_file(lines: DataFrame, output_path: str, on_malformed: str = "err
     ``on_malformed`` is that of :func:`read_graph`.  Returns the ranks read back
     from the written folder (``node, rank``).
     """
-    header, edges = read_graph(lines, on_malformed)
-    ranks = link_ranks(edges, header.num_iterations, header.num_nodes, **options)
+    if on_malformed == "error":
+        ranks = graph_ranks(lines, **options)
+    else:
+        header, edges = read_graph(lines, on_malformed)
+        ranks = link_ranks(edges, header.num_iterations, header.num_nodes, **options)
     write_ranks(ranks, output_path)
     return read_written_ranks(lines.sparkSession, output_path)
 
 
 def graph_ranks(lines: DataFrame, **options) -> DataFrame:
     """``y_K`` of a graph line table with its declared N and K, without writing files."""
-    header, edges = read_graph(lines)
-    return link_ranks(edges, header.num_iterations, header.num_nodes, **options)
+    header, edges, check = read_graph_once(lines)
+    return link_ranks(edges, header.num_iterations, header.num_nodes, check, **options)
 
 
 def seed_state_file(lines: DataFrame, state_path: str) -> DataFrame:

@@ -29,7 +29,7 @@ Plan, per the scale the job is built for:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -277,15 +277,19 @@ def link_ranks(
     edges: DataFrame,
     iterations: int,
     num_nodes: int | None = None,
+    check: Callable[[int], None] | None = None,
     **options,
 ) -> DataFrame:
     """Ranks after ``iterations`` undamped steps: ``node, rank`` for every target.
 
     With ``iterations <= 0`` no step runs and the seed is returned.  The
-    result is materialised before the prepared links are released.
+    result is materialised before the prepared links are released.  ``check`` is
+    called with the number of edges once all have been read, before the first step.
     """
     graph = LinkGraph(edges, num_nodes, **options)
     try:
+        if check is not None:
+            check(graph.num_edges)
         if iterations <= 0:
             return cut_lineage(graph.seed())
         return graph.final_ranks(iterations)

@@ -16,12 +16,12 @@ line, for files whose tail is known to be junk.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-
 from rankloom.functions.text import first_two_tokens, has_token, has_two_tokens
 from rankloom.runtime import GraphDataError
 
@@ -98,12 +98,47 @@ def body_lines(lines: DataFrame, header: GraphHeader) -> DataFrame:
     )
 
 
-def _malformed_bounds(parsed: DataFrame) -> tuple[int | None, int | None]:
-    row = parsed.agg(
+def _parsed_body(lines: DataFrame, header: GraphHeader) -> DataFrame:
+    src, dst, _ = first_two_tokens(F.col("text"))
+    return lines.filter(F.col("line_no") > F.lit(header.second_line)).select(
+        "line_no",
+        src.alias("src"),
+        dst.alias("dst"),
+        has_two_tokens(F.col("text")).alias("is_edge"),
+        has_token(F.col("text")).alias("nonblank"),
+    )
+
+
+def _malformed_bounds() -> list[Column]:
+    return [
         F.min(F.when(~F.col("is_edge"), F.col("line_no"))).alias("first_bad"),
         F.max(F.when(F.col("nonblank"), F.col("line_no"))).alias("last_nonblank"),
-    ).first()
-    return row["first_bad"], row["last_nonblank"]
+    ]
+
+
+def _refuse_lost_lines(first_bad: int | None, last_nonblank: int | None) -> None:
+    if first_bad is not None and last_nonblank is not None and last_nonblank >= first_bad:
+        raise GraphDataError(f"malformed edge line at line_no {first_bad}")
+
+
+def read_graph_once(lines: DataFrame) -> tuple[GraphHeader, DataFrame, Callable[[int], None]]:
+    """Header, edges and a check, for jobs whose first action reads all edges anyway.
+
+    Malformed lines are noted during that action, so the text is not scanned for them
+    beforehand.  Call the check after it, with the number of edges it read, and before any
+    result is used: it raises what :func:`read_graph` would have raised.
+    """
+    header = read_graph_header(lines)
+    parsed = _parsed_body(lines, header)
+    seen = Observation()
+    edges = parsed.observe(seen, *_malformed_bounds()).filter("is_edge").select("line_no", "src", "dst")
+
+    def check(num_edges: int) -> None:
+        # Spark drops the observed part of a plan that turns out to give no rows.
+        found = seen.get if num_edges else parsed.agg(*_malformed_bounds()).first().asDict()
+        _refuse_lost_lines(found["first_bad"], found["last_nonblank"])
+
+    return header, edges, check
 
 
 def read_graph(
@@ -118,21 +153,14 @@ def read_graph(
     if on_malformed not in ("error", "truncate"):
         raise ValueError("on_malformed must be 'error' or 'truncate'")
     header = header or read_graph_header(lines)
-    src, dst, _ = first_two_tokens(F.col("text"))
     # The validation pass keeps two line numbers and nothing else; whoever uses
     # the edges parses them in the same scan, so no copy of the graph stays cached.
-    parsed = lines.filter(F.col("line_no") > F.lit(header.second_line)).select(
-        "line_no",
-        src.alias("src"),
-        dst.alias("dst"),
-        has_two_tokens(F.col("text")).alias("is_edge"),
-        has_token(F.col("text")).alias("nonblank"),
-    )
-    first_bad, last_nonblank = _malformed_bounds(parsed)
+    parsed = _parsed_body(lines, header)
+    first_bad, last_nonblank = parsed.agg(*_malformed_bounds()).first()
     edges = parsed
     if first_bad is not None:
-        if on_malformed == "error" and last_nonblank is not None and last_nonblank >= first_bad:
-            raise GraphDataError(f"malformed edge line at line_no {first_bad}")
+        if on_malformed == "error":
+            _refuse_lost_lines(first_bad, last_nonblank)
         # Every line before the first malformed one is an edge; in error mode
         # everything after it is blank.
         edges = parsed.filter(F.col("line_no") < F.lit(first_bad))
@@ -224,6 +252,7 @@ __all__ = [
     "read_graph",
     "read_graph_file",
     "read_graph_header",
+    "read_graph_once",
     "read_graph_truncate",
     "write_graph",
 ]

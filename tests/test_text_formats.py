@@ -34,6 +34,20 @@ def test_graph_file_to_result_folder(spark, scratch_dir):
     assert text == "A\t0.21875\nB\t0.0625\nZ\t0.09375\n"
 
 
+@pytest.mark.parametrize("body, bad", [("A B\nX\nB C\n", 3), ("X\n", 2), ("\nA B\n", 2), ("A B\n\n \n", None), ("", None)])
+def test_ranking_refuses_lines_that_it_would_lose(spark, scratch_dir, body, bad):
+    lines = spark.createDataFrame(list(enumerate(f"3 3\n1\n{body}".split("\n"))), "line_no long, text string")
+    lines.write.parquet(os.path.join(scratch_dir, "lines"))
+    for number, table in enumerate((lines, spark.read.parquet(os.path.join(scratch_dir, "lines")))):
+        out = os.path.join(scratch_dir, f"out{number}")
+        if bad is None:
+            assert rank_graph_file(table, out).count() == body.count("B")
+        else:
+            with pytest.raises(GraphDataError, match=f"line_no {bad}"):
+                rank_graph_file(table, out)
+            assert not os.path.exists(out)
+
+
 def test_result_folder_is_never_overwritten(spark, scratch_dir):
     ranks = spark.createDataFrame([("A", 0.5)], "node STRING, rank DOUBLE")
     out = os.path.join(scratch_dir, "out")
