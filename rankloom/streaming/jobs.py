@@ -9,12 +9,14 @@ over a stored table until every row has arrived and return the final table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.text import first_two_tokens, parse_rank, tokens
 from rankloom.plans.propagation import link_ranks
-from rankloom.runtime import is_folder, scratch_path
+from rankloom.runtime import is_folder, scratch_path, stored_bytes
 from rankloom.streaming.batch_log import BatchLog
 
 EDGE_ROWS = "line_no BIGINT, src STRING, dst STRING"
@@ -23,6 +25,8 @@ HELD_LINES = "line_no BIGINT, text STRING"
 LINK_COUNTS = "src STRING, dst STRING, links BIGINT"
 # Iterations of the ranking that follows a stream of links.
 STREAM_ITERATIONS = 3
+# Micro-batches that a stored table arrives in, however many files it has.
+ARRIVALS = 4
 
 
 # -- degree, adjacency and rank tables -----------------------------------------
@@ -186,14 +190,18 @@ def _start(df: DataFrame, sink, checkpoint: str, trigger=None, mode: str = "upda
 # -- whole-table runs ---------------------------------------------------------------------
 
 
-def _stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A stored table read as a stream of its files (one file per micro-batch).
+def stored_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table read as a stream of its files, in about ``ARRIVALS`` micro-batches of one size.
+
+    Every batch costs a few seconds, and some jobs go over all earlier rows after
+    each.  With a batch per file, that would grow with the square of the table.
 
     Streams read folders: a table that is a folder is read itself, one that is
     a single file through the folder that holds it.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    files = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", 1)
+    share = max(1, math.ceil(stored_bytes(spark, path) / ARRIVALS))
+    files = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", share)
     if is_folder(spark, path):
         return files.parquet(path)
     return files.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
@@ -207,7 +215,7 @@ def _run(handles) -> None:
 def out_degrees_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "out-degrees")
     log = BatchLog(spark, root + "/table")
-    edges = _stream_table(spark, tables_dir, "link_pairs")
+    edges = stored_stream(spark, tables_dir, "link_pairs")
     _run(start_degree_table(edges, "out", log, root + "/checkpoint"))
     return read_degree_table(log, "out")
 
@@ -215,7 +223,7 @@ def out_degrees_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def in_degrees_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "in-degrees")
     log = BatchLog(spark, root + "/table")
-    edges = _stream_table(spark, tables_dir, "link_pairs")
+    edges = stored_stream(spark, tables_dir, "link_pairs")
     _run(start_degree_table(edges, "in", log, root + "/checkpoint"))
     return read_degree_table(log, "in")
 
@@ -223,7 +231,7 @@ def in_degrees_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def adjacency_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "adjacency")
     log = BatchLog(spark, root + "/table")
-    edges = _stream_table(spark, tables_dir, "link_pairs")
+    edges = stored_stream(spark, tables_dir, "link_pairs")
     _run(start_adjacency_table(edges, log, root + "/checkpoint"))
     return read_adjacency_table(log)
 
@@ -232,7 +240,7 @@ def ranks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks of the edge table after three iterations, kept current while its links arrive."""
     root = scratch_path(spark, "link-ranks")
     log = BatchLog(spark, root + "/table")
-    edges = _stream_table(spark, tables_dir, "link_pairs")
+    edges = stored_stream(spark, tables_dir, "link_pairs")
     _run(start_link_ranking(edges, log, root + "/checkpoint", STREAM_ITERATIONS))
     return read_link_ranks(log)
 
@@ -240,7 +248,7 @@ def ranks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_files_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "rank-files")
     log = BatchLog(spark, root + "/table")
-    lines = _stream_table(spark, tables_dir, "rank_lines")
+    lines = stored_stream(spark, tables_dir, "rank_lines")
     _run(start_rank_table(lines, log, root + "/checkpoint"))
     return read_rank_table(log)
 
@@ -248,6 +256,6 @@ def rank_files_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edges_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "edges")
     log = BatchLog(spark, root + "/table")
-    lines = _stream_table(spark, tables_dir, "link_lines")
+    lines = stored_stream(spark, tables_dir, "link_lines")
     _run(start_edge_ingest(lines, log, root + "/checkpoint"))
     return read_edge_table(log)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rankloom.plans.propagation import link_ranks
 from rankloom.streaming.batch_log import BatchLog
 from rankloom.streaming.jobs import (
+    ARRIVALS,
     read_adjacency_table,
     read_degree_table,
     read_edge_table,
@@ -20,6 +21,7 @@ from rankloom.streaming.jobs import (
     start_edge_ingest,
     start_link_ranking,
     start_rank_table,
+    stored_stream,
 )
 
 
@@ -145,3 +147,13 @@ def test_a_new_link_adds_one_row_to_the_adjacency_log(spark, scratch_dir):
     assert dict(written.collect()) == {0: 50, 1: 1}
     ((node, outlinks),) = read_adjacency_table(log).collect()
     assert (node, outlinks) == ("hub", sorted([str(i) for i in range(50)] + ["7", "7"]))
+
+
+def test_a_table_of_many_files_arrives_in_few_batches(spark, scratch_dir):
+    links = [[(f"s{i % 7}", f"t{i}-{j}") for j in range(20)] for i in range(24)]
+    drop_files(os.path.join(scratch_dir, "link_pairs.parquet"), "p", ["src", "dst"], links)
+    log = BatchLog(spark, os.path.join(scratch_dir, "table"))
+    edges = stored_stream(spark, scratch_dir, "link_pairs")
+    wait(start_degree_table(edges, "out", log, os.path.join(scratch_dir, "c")))
+    assert 1 < len(log.committed("degrees")) <= ARRIVALS + 1
+    assert dict(read_degree_table(log, "out").collect()) == expected_degrees(links, "out")
