@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.functions.text import first_two_tokens, parse_rank, tokens
+from rankloom.functions.text import first_two_tokens, has_two_tokens, parse_rank, tokens
 from rankloom.plans.propagation import link_ranks
 from rankloom.runtime import is_folder, scratch_path, stored_bytes
 from rankloom.streaming.batch_log import BatchLog
@@ -162,17 +162,16 @@ def start_edge_ingest(lines: DataFrame, log: BatchLog, checkpoint: str, trigger=
         pool = rows.unionByName(held_before)
         held = pool.filter(F.col("line_no").isin(keep))
         body = pool.filter(~F.col("line_no").isin(keep)) if keep else pool
-        src, dst, ntok = first_two_tokens(F.col("text"))
-        parsed = body.select("line_no", "text", src.alias("src"), dst.alias("dst"), ntok.alias("ntok")).persist()
+        src, dst, _ = first_two_tokens(F.col("text"))
+        is_edge = has_two_tokens(F.col("text"))
         log.write(
             batch_id,
             {
                 "held": held,
-                "edges": parsed.filter(F.col("ntok") >= 2).select("line_no", "src", "dst"),
-                "rejected": parsed.filter(F.col("ntok") < 2).select("line_no", "text"),
+                "edges": body.filter(is_edge).select("line_no", src.alias("src"), dst.alias("dst")),
+                "rejected": body.filter(~is_edge).select("line_no", "text"),
             },
         )
-        parsed.unpersist()
 
     return _start(lines, sink, checkpoint, trigger, mode="append")
 
