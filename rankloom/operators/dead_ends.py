@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.runtime import stored_copy
+from rankloom.runtime import shuffle_partitions, stored_copy
 
 #: Rounds taken one by one before chains of links are shortened.
 ROUNDS_AT_ONCE = 8
@@ -22,10 +22,20 @@ def _peel(links: DataFrame, ends: DataFrame) -> tuple[list[DataFrame], DataFrame
 
     A node goes once all its targets have gone: ``steps`` rounds after the last
     of them, and not before round ``least``.  Each round joins only the links into
-    nodes that went in the round before.  Returns the removed nodes, part by
+    nodes that went in the round before.  The links are dealt by target once and
+    kept so, and their numbers per source are stored: a round moves only what it
+    removes.  Returns the removed nodes, part by
     part, and what is known of the others if ``ROUNDS_AT_ONCE`` were too few.
     """
-    targets = links.groupBy("src").agg(F.count("*").alias("targets"))
+    targets = stored_copy(links.groupBy("src").agg(F.count("*").alias("targets")), "target-counts")
+    links = links.repartition(shuffle_partitions(links.sparkSession), "dst").persist()
+    try:
+        return _follow(links, targets, ends)
+    finally:
+        links.unpersist()
+
+
+def _follow(links: DataFrame, targets: DataFrame, ends: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
     removed, gone = [ends], []
     for _ in range(ROUNDS_AT_ONCE):
         into = links.join(removed[-1].withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
@@ -94,7 +104,7 @@ def removal_rounds(links: DataFrame) -> DataFrame:
     rounds follows the branching of the graph and not the length of its chains.
     """
     links = links.select("src", "dst", F.lit(1).alias("steps"), F.lit(0).alias("least"))
-    sources = links.select(F.col("src").alias("node"))
+    sources = links.select(F.col("src").alias("node")).distinct()
     ends = links.select(F.col("dst").alias("node")).distinct().join(sources, "node", "left_anti")
     removed = [stored_copy(ends.withColumn("removed_round", F.lit(1)), "dead-ends")]
     shortened = []

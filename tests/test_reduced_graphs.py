@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rankloom.operators.dead_ends import removal_rounds
 from rankloom.plans.reduced_graphs import rank_hosts, rank_without_dead_ends
@@ -55,6 +56,20 @@ def test_long_chains_and_circles(spark):
     assert rounds(spark, links) == want
 
 
+def test_rounds_do_not_read_the_links_again(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(node):
+        read.add(1)
+        return node
+
+    links = [(f"c{i}", f"c{i + 1}") for i in range(7)]
+    counted_links = frame(spark, links).select(counted("src").alias("src"), "dst")
+    assert {r["node"]: r["removed_round"] for r in removal_rounds(counted_links).collect()} == brute_rounds(links)
+    assert read.value <= 4 * len(links)
+
+
 def test_ranks_without_dead_ends(spark):
     # a and b link to each other; c is a root; d and e fall away one after the other.
     edges = frame(spark, [("a", "b"), ("b", "a"), ("b", "a"), ("b", "d"), ("d", "e"), ("c", "a"), ("c", "e")])
