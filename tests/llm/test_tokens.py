@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rankloom.llm import packing, range_coder, token_files
+from rankloom.llm import packing, range_coder, token_files, tokenizing
 from rankloom.llm.jobs import tokenizer_file
 from rankloom.llm.tokenizing import SPACE, read_definition, text_encoder
 
@@ -43,6 +43,22 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name):
     check()
 
 
+def test_words_met_again_stay_known_when_the_table_is_full(monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 40)
+    asked = []
+
+    def encode_words(words):
+        asked.extend(words)
+        return [[len(word), ord(word[-1])] if word else [] for word in words]
+
+    encoder = tokenizing.WordEncoder(encode_words)
+    for block in range(20):
+        text = "".join(f" usual{i}" for i in range(5)) + "".join(f" rare{block}x{i}" for i in range(9))
+        (ids,) = encoder.encode(pa.array([text]), 7)
+        assert ids.tolist() == [n for word in text.split(" ")[1:] for n in (len(word) + 1, ord(word[-1]))] + [7]
+    assert asked.count(" usual3") == 1 and asked.count(" rare3x3") == 1
+
+
 @pytest.mark.parametrize("n", [0, 1, 4095, 4096, 4097, 13000])
 def test_coded_ids_come_back(n):
     draw = np.random.default_rng(n)
