@@ -35,6 +35,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankloom.operators.short_ids import full_ids, shorten_ids
 from rankloom.runtime import GraphDataError, cut_lineage, shuffle_partitions
 
 MIN_CHUNK = 10_000
@@ -286,15 +287,15 @@ def link_ranks(
     result is materialised before the prepared links are released.  ``check`` is
     called with the number of edges once all have been read, before the first step.
     """
+    edges, names = shorten_ids(edges)
     graph = LinkGraph(edges, num_nodes, **options)
     try:
         if check is not None:
             check(graph.num_edges)
-        if iterations <= 0:
-            return cut_lineage(graph.seed())
-        return graph.final_ranks(iterations)
+        ranks = graph.final_ranks(iterations) if iterations > 0 else cut_lineage(graph.seed())
     finally:
         graph.release()
+    return full_ids(ranks, names)
 
 
 def link_rank_step(edges: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -310,7 +311,8 @@ def rank_history(
     edges: DataFrame, iterations: int, num_nodes: int | None = None, **options
 ) -> DataFrame:
     """``iteration, node, rank``: ``y_k`` for k = 1..iterations, each tagged with k."""
-    graph = LinkGraph(edges.select("src", "dst"), num_nodes, **options)
+    links, names = shorten_ids(edges.select("src", "dst"))
+    graph = LinkGraph(links, num_nodes, **options)
     try:
         parts = [
             y.select(F.lit(k).cast("int").alias("iteration"), "node", "rank")
@@ -323,4 +325,4 @@ def rank_history(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return full_ids(out, names)
