@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.operators.ordering import top_k, top_per_group
+from rankloom.operators.short_ids import shorten_ids
 from rankloom.plans.propagation import LinkGraph
 from rankloom.runtime import cut_lineage
 
@@ -27,7 +28,7 @@ def rank_mass_by_iteration(
     (lost in the next step); ``root_rank`` is the part of ``x_{k-1}`` held by
     sources nothing links to (re-sent unchanged every step).
     """
-    graph = LinkGraph(edges.select("src", "dst"), num_nodes, **options)
+    graph = LinkGraph(shorten_ids(edges.select("src", "dst"))[0], num_nodes, **options)
     try:
         # Roots receive nothing, so x_k keeps their seed for every k: their
         # mass is summed once from x_0.
@@ -71,7 +72,7 @@ def iteration_change(
     edges: DataFrame, iterations: int = 10, num_nodes: int | None = None, **options
 ) -> DataFrame:
     """``iteration, l1_change, max_change, changed_nodes`` between ``y_{k-1}`` and ``y_k``."""
-    graph = LinkGraph(edges.select("src", "dst"), num_nodes, **options)
+    graph = LinkGraph(shorten_ids(edges.select("src", "dst"))[0], num_nodes, **options)
     parts = []
     try:
         prev = None
@@ -106,7 +107,7 @@ def convergence_iterations(
     first k that meets the tolerance; ``iterations`` is null when none does,
     and ``change`` is then the last value.
     """
-    graph = LinkGraph(edges.select("src", "dst"), num_nodes, **options)
+    graph = LinkGraph(shorten_ids(edges.select("src", "dst"))[0], num_nodes, **options)
     found, last = None, None
     try:
         prev = None
