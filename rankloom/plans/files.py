@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 
 from rankloom.operators.contributions import rank_contributions, sum_contributions
 from rankloom.operators.graph import build_adjacency
+from rankloom.operators.short_ids import full_ids, shorten_ids
 from rankloom.plans.propagation import LinkGraph, link_ranks
-from rankloom.runtime import GraphDataError, latest_version, mark_complete, next_version, stored_copy
+from rankloom.runtime import (
+    GraphDataError,
+    latest_version,
+    mark_complete,
+    next_version,
+    shuffle_partitions,
+    stored_copy,
+)
 from rankloom.sources.graph import read_graph, read_graph_once, write_graph
 from rankloom.sources.ranks import read_unique_ranks, read_written_ranks, write_ranks
 from rankloom.sources.state import (
@@ -111,18 +119,21 @@ def resume_rank_run(
         ),
         "resumed-state",
     )
-    links = state.select(F.col("node").alias("src"), F.explode("outlinks").alias("dst"))
-    graph = LinkGraph(links, start=state.select("node", "rank"), **options)
+    links, names = shorten_ids(state.select(F.col("node").alias("src"), F.explode("outlinks").alias("dst")), state)
+    # Dealt once by the ids that ranks come with, the lists of links stay in place while their ranks change.
+    state = state.join(names, "node").repartition(shuffle_partitions(state.sparkSession), "short").persist()
+    graph = LinkGraph(links, start=state.select(F.col("short").alias("node"), "rank"), **options)
     try:
         for k, _, ranks in graph.iterate(iterations):
             if k < iterations:
-                received = ranks.withColumnRenamed("rank", "received")
+                received = ranks.select(F.col("node").alias("short"), F.col("rank").alias("received"))
                 write_state(
-                    state.join(received, "node", "left").withColumn("rank", F.coalesce("received", "rank")), state_path
+                    state.join(received, "short", "left").withColumn("rank", F.coalesce("received", "rank")), state_path
                 )
-        write_ranks(ranks, output_path)
+        write_ranks(full_ids(ranks, names), output_path)
     finally:
         graph.release()
+        state.unpersist()
     return read_written_ranks(state_lines.sparkSession, output_path)
 
 
@@ -136,16 +147,19 @@ def rank_history_file(lines: DataFrame, output_root: str, **options) -> DataFram
     k_total = header.num_iterations
     if k_total <= 0:
         return spark.createDataFrame([], "iteration INT, node STRING, rank DOUBLE")
-    graph = LinkGraph(edges.select("src", "dst"), header.num_nodes, **options)
+    links, names = shorten_ids(edges.select("src", "dst"))
+    names = names.repartition(shuffle_partitions(spark), "short").persist()
+    graph = LinkGraph(links, header.num_nodes, **options)
     width = max(2, len(str(k_total)))
     folders = []
     try:
         for k, _, y in graph.iterate(k_total):
             folder = f"{output_root.rstrip('/')}/iter{k:0{width}d}"
-            write_ranks(y, folder)
+            write_ranks(full_ids(y, names), folder)
             folders.append((k, folder))
     finally:
         graph.release()
+        names.unpersist()
     parts = [
         read_written_ranks(spark, folder).select(F.lit(k).cast("int").alias("iteration"), "node", "rank")
         for k, folder in folders
