@@ -16,9 +16,10 @@ line, for files whose tail is known to be junk.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ from rankloom.runtime import GraphDataError
 EDGE_SCHEMA = "line_no BIGINT, src STRING, dst STRING"
 HEADER_SCHEMA = "num_nodes BIGINT, num_edges BIGINT, num_iterations INT"
 
+# Lines compressed at once on their way to the task that writes a graph file.
+PACKED_LINES = 50_000
+
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
@@ -192,6 +196,35 @@ def read_graph_file(
     return read_graph(text_lines(spark, path), on_malformed)
 
 
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(lines: list[bytes]) -> pa.RecordBatch:
+        text = b"\n".join(lines)
+        return pa.RecordBatch.from_pydict(
+            {"size": pa.array([len(text)], pa.int64()), "packed": [codec.compress(text, asbytes=True)]}
+        )
+
+    codec, lines = pa.Codec("zstd", compression_level=9), []
+    for batch in batches:
+        lines += batch.column(0).to_pylist()
+        if len(lines) >= PACKED_LINES:
+            yield packed(lines)
+            lines = []
+    if lines:
+        yield packed(lines)
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for size, packed in zip(*(column.to_pylist() for column in batch.columns)):
+            text = pa.decompress(packed, decompressed_size=size, codec="zstd", asbytes=True)
+            yield pa.RecordBatch.from_pydict({"text": [text]})
+
+
+def packed_lines(lines: DataFrame) -> DataFrame:
+    """Text ``lines`` in compressed blocks ``size, packed``, in the order they came in."""
+    return lines.select(F.col("text").cast("binary")).mapInArrow(_pack, "size long, packed binary")
+
+
 def write_graph(edges: DataFrame, path: str, iterations: int) -> tuple[DataFrame, DataFrame]:
     """Write an edge table as a graph file: ``N M``, ``K``, then ``src dst`` lines.
 
@@ -229,10 +262,11 @@ def write_graph(edges: DataFrame, path: str, iterations: int) -> tuple[DataFrame
     )
     head = f"{num_nodes} {num_edges}\n{iterations}"
     # The format is one text file, so one task writes it, and that task puts the
-    # header before the first line it gets.  The shuffle before it keeps reading,
-    # filtering and formatting parallel.
+    # header before the first lines it gets.  The shuffle before it keeps reading,
+    # filtering, formatting and packing parallel.
     first = F.monotonically_increasing_id() == 0
-    body = written.select(F.concat_ws(" ", "src", "dst").alias("text")).repartition(1)
+    body = packed_lines(written.select(F.concat_ws(" ", "src", "dst").alias("text"))).repartition(1)
+    body = body.mapInArrow(_unpack, "text binary").select(F.col("text").cast("string").alias("text"))
     if num_edges:
         body = body.select(F.when(first, F.concat(F.lit(f"{head}\n"), "text")).otherwise(F.col("text")).alias("text"))
     else:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rankloom.plans.files import rank_graph_file, rank_history_file, seed_state_file
 from rankloom.runtime import GraphDataError
+from rankloom.sources import graph as graph_src
 from rankloom.sources.graph import read_graph, read_graph_file, read_graph_header, write_graph
 from rankloom.sources.lines import folder_lines, text_lines
 from rankloom.sources.ranks import read_back_ranks, read_ranks_folder, write_ranks
@@ -195,3 +196,15 @@ def test_read_back_positions_follow_files(spark, scratch_dir):
     back = read_back_ranks(spark, out).orderBy("position").collect()
     assert [r.position for r in back] == list(range(200))
     assert [r.node for r in back] == sorted(r.node for r in back)
+
+
+def test_links_reach_the_writing_task_packed(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(graph_src, "PACKED_LINES", 100)
+    pairs = [(f"https://example.org/é/{i % 40}", f"https://example.org/page/{i * i % 97}") for i in range(1000)]
+    edges = spark.createDataFrame(pairs, "src string, dst string").coalesce(1)
+    lines, _ = graph_src.write_graph(edges, f"{scratch_dir}/graph", 3)
+    texts = [r["text"] for r in lines.orderBy("line_no").collect()]
+    assert texts[1] == "3" and texts[2:] == [" ".join(pair) for pair in pairs]
+    packed = graph_src.packed_lines(edges.selectExpr("concat_ws(' ', src, dst) as text").coalesce(1))
+    sizes = packed.selectExpr("sum(size)", "sum(length(packed))").first()
+    assert sizes[1] * 5 < sizes[0]
