@@ -78,7 +78,7 @@ def iteration_change(
         prev = None
         for k, _, y in graph.iterate(iterations):
             if prev is not None:
-                agg = _change(prev, y).agg(
+                agg = _change(graph.placed(prev), graph.placed(y)).agg(
                     F.coalesce(F.sum("d"), F.lit(0.0)).alias("l1_change"),
                     F.coalesce(F.max("d"), F.lit(0.0)).alias("max_change"),
                     F.count(F.when(F.col("d") != 0, 1)).alias("changed_nodes"),
@@ -114,7 +114,7 @@ def convergence_iterations(
         for k, _, y in graph.iterate(max_iterations):
             if prev is not None:
                 # One pass gives both the largest move and the largest previous rank.
-                row = _change(prev, y, keep_previous=True).agg(
+                row = _change(graph.placed(prev), graph.placed(y), keep_previous=True).agg(
                     F.max("d").alias("d"), F.max("a").alias("m")
                 ).first()
                 diff, top = row["d"] or 0.0, row["m"] or 0.0

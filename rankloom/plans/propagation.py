@@ -15,9 +15,10 @@ Plan, per the scale the job is built for:
   counted and checked before it is broadcast.  The rank of a split source is
   replicated once per bucket, so no task ever holds a hub's whole fan-out.
 * The folded, salted links carry their source's out-degree and are
-  hash-partitioned on ``(src, salt)`` once and persisted, in as many
-  partitions as keep about ``LINKS_PER_PARTITION`` links per task.  Roots send the
-  same amount every iteration, so their inflow per target is computed once.
+  hash-partitioned and sorted on ``(src, salt)`` once and persisted.  A partition has up
+  to ``LINKS_PER_PARTITION`` links, as long as every core has one: the fewer
+  partitions, the more shares of one target are summed before they are shuffled.
+  Roots send the same amount every iteration, so their inflow per target is computed once.
   An iteration then shuffles only ``y_k`` (node-sized) to meet the links and
   sums shares by target with map-side partial aggregation, which absorbs
   popular targets.
@@ -77,10 +78,11 @@ class LinkGraph:
     ) -> None:
         self.spark = edges.sparkSession
         # The node table uses the session's shuffle width; the link table's
-        # width is set from the number of folded links once they are counted.
+        # width is set from the cores and the number of folded links once they are counted.
         node_partitions = num_partitions or shuffle_partitions(self.spark)
         self.checkpoint_every = max(1, checkpoint_every)
         self._cached: list[DataFrame] = []
+        self._placed: list[DataFrame] = []
 
         links = edges.groupBy("src", "dst").agg((F.sum(counts) if counts else F.count("*")).alias("mult"))
         links = links.persist(StorageLevel.MEMORY_AND_DISK)
@@ -111,7 +113,8 @@ class LinkGraph:
         self.num_pairs = int(stats["pairs"])
         self.num_edges = int(stats["edges"])
         self.partitions = num_partitions or max(
-            node_partitions, math.ceil(self.num_pairs / LINKS_PER_PARTITION)
+            min(node_partitions, self.spark.sparkContext.defaultParallelism),
+            math.ceil(self.num_pairs / LINKS_PER_PARTITION),
         )
 
         if num_nodes is None:
@@ -143,7 +146,10 @@ class LinkGraph:
         self.heavy = heavy.select("src", "salts") if self.num_heavy else None
 
         per_source = self.sources.select("src", *carried)
+        dealt = None
         if self.heavy is not None:
+            # Ranks are dealt anew to the parts in every step, at the session's shuffle width.
+            self.partitions = num_partitions or max(self.partitions, node_partitions)
             # Light sources meet their degree by a balanced shuffle join; the
             # split ones get theirs from the bounded broadcast table.
             light = (
@@ -154,13 +160,18 @@ class LinkGraph:
             salt = F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt")
             parts = links.join(F.broadcast(heavy), "src").select("src", "dst", "mult", *carried, salt)
             salted = light.unionByName(parts).repartition(self.partitions, "src", "salt")
+            salted = salted.sortWithinPartitions("src", "salt")
         else:
-            salted = links.join(per_source, "src").repartition(self.partitions, "src")
+            # Two tables that lie dealt and sorted alike are joined in place.
+            dealt = self._deal(links, "src").persist(StorageLevel.MEMORY_AND_DISK)
+            dealt.count()
+            links.unpersist()
+            salted = dealt.join(self._keep(self._deal(per_source, "src")), "src")
         self.links = self._keep(salted, StorageLevel.MEMORY_AND_DISK)
         # Fill the partitioned links, then drop the folded copy they came from,
         # so only one edge-sized table stays cached.
         self.links.count()
-        links.unpersist()
+        (links if dealt is None else dealt).unpersist()
         self._settle_roots("seed" if start is not None else None)
 
     @classmethod
@@ -171,7 +182,7 @@ class LinkGraph:
         graph = cls.__new__(cls)
         graph.spark, graph.nodes, graph.links = links.sparkSession, nodes, links
         graph.num_nodes, graph.num_edges, graph.partitions, graph.chunk = num_nodes, num_edges, partitions, chunk
-        graph.checkpoint_every, graph._cached = 1, []
+        graph.checkpoint_every, graph._cached, graph._placed = 1, [], []
         graph.seed_value = 1.0 / num_nodes if num_nodes > 0 else 0.0
         graph.sources = nodes.filter(F.col("out_degree").isNotNull()).select(
             "src", "out_degree", "fanout", F.col("is_target").isNull().alias("is_root"),
@@ -199,9 +210,9 @@ class LinkGraph:
 
     def release(self) -> None:
         """Drop the persisted link and source tables."""
-        for df in self._cached:
+        for df in self._cached + self._placed:
             df.unpersist()
-        self._cached = []
+        self._cached, self._placed = [], []
 
     # -- rank vectors -------------------------------------------------------
 
@@ -220,6 +231,18 @@ class LinkGraph:
             F.coalesce("received", "seed").alias("rank"),
         )
 
+    def _deal(self, rows: DataFrame, column: str) -> DataFrame:
+        return rows.repartition(self.partitions, column).sortWithinPartitions(column)
+
+    def placed(self, ranks: DataFrame) -> DataFrame:
+        """``ranks`` dealt by node as the links are by source; for the last two ``y_k`` this is kept."""
+        return self._deal(ranks, "node")
+
+    def _keep_placed(self, y: DataFrame) -> None:
+        self._placed.append(self.placed(y).persist(StorageLevel.MEMORY_AND_DISK))
+        if len(self._placed) > 2:
+            self._placed.pop(0).unpersist()
+
     def _spread(self, ranks: DataFrame, links: DataFrame) -> DataFrame:
         """Shares ``dst, c`` of every link in ``links`` whose source has a row in ``ranks``."""
         share = ranks.select(F.col("node").alias("src"), F.col("rank").alias("r"))
@@ -245,7 +268,8 @@ class LinkGraph:
 
     def next_step(self, y: DataFrame) -> DataFrame:
         """``y_{k+1}`` from ``y_k``: linked-to sources send ``y_k``, roots their fixed inflow."""
-        return self._gather(self._spread(y, self.inner_links).unionByName(self.root_inflow))
+        ranks = self.placed(y) if self.heavy is None else y
+        return self._gather(self._spread(ranks, self.inner_links).unionByName(self.root_inflow))
 
     def step(self, ranks: DataFrame) -> DataFrame:
         """One propagation from any rank vector ``node, rank``; nodes without out-links send nothing."""
@@ -264,6 +288,7 @@ class LinkGraph:
             y = self.first_step() if y is None else self.next_step(y)
             if k % self.checkpoint_every == 0 or k == iterations:
                 y = cut_lineage(y)
+                self._keep_placed(y)
             yield k, x, y
 
     def final_ranks(self, iterations: int) -> DataFrame:

@@ -150,3 +150,29 @@ def test_link_partitions_grow_with_the_links(spark, monkeypatch):
         assert_ranks(as_dict(y), expected[3])
     finally:
         graph.release()
+
+
+def shuffles(df):
+    """Number of exchanges in a plan, without those that filled cached tables."""
+    found, cached = 0, None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-*()0123456789"))
+        if cached is None or depth <= cached:
+            cached = depth if "InMemoryRelation" in line else None
+            found += "Exchange" in line
+    return found
+
+
+def test_kept_ranks_meet_links_and_earlier_ranks_without_a_shuffle(spark):
+    spec, n, _ = GOLDEN["everything"]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    graph = LinkGraph(edges_frame(spark, spec), n)
+    try:
+        (_, _, before), (_, _, now) = graph.iterate(2)
+        assert graph.placed(before).count() == graph.placed(now).count() > 0
+        assert shuffles(graph.placed(before).join(graph.placed(now), "node", "full")) == 0
+        assert shuffles(graph.next_step(now)) == 2  # shares by target, and once what roots send
+    finally:
+        graph.release()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
