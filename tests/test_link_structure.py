@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from rankloom.operators import clicks
+from rankloom.operators import clicks, components
 from rankloom.operators.clicks import click_depth
 from rankloom.operators.neighbours import link_density
 
@@ -57,3 +57,12 @@ def test_density_of_random_graphs(spark):
         assert (neighbours, linked) == (len(around[node]), sum(pairs))
         assert density == (pytest.approx(sum(pairs) / len(pairs)) if pairs else None)
     assert link_density(frame(spark, [])).collect() == []
+
+
+def test_islands_are_found_with_short_ids_and_named_by_their_smallest_id(spark, monkeypatch):
+    seen, find = [], components.connected_components
+    monkeypatch.setattr(components, "connected_components", lambda links: seen.append(links.dtypes) or find(links))
+    links = [("é", "b"), ("c", "b"), ("Z", "c"), ("y", "x"), ("alone", "alone")]
+    rows = {tuple(r) for r in components.graph_islands(frame(spark, links)).collect()}
+    assert rows == {(n, "Z", 4) for n in "ébcZ"} | {(n, "x", 2) for n in "xy"} | {("alone", "alone", 1)}
+    assert seen == [[("a", "bigint"), ("b", "bigint")]]
