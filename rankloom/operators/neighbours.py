@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.operators.graph import node_ids
+from rankloom.operators.short_ids import shorten_ids
 from rankloom.runtime import stored_copy
 
 
@@ -21,22 +21,24 @@ def link_density(edges: DataFrame) -> DataFrame:
     and three mutual neighbours are met once, where two such short lists overlap.
     """
     a, b = F.col("src"), F.col("dst")
+    links, names = shorten_ids(edges.select("src", "dst"))
     pairs = stored_copy(
-        edges.filter(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "neighbours"
+        links.filter(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "neighbours"
     )
-    counts = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).groupBy("node").agg(
+    counts = pairs.select(F.col("a").alias("short")).union(pairs.select("b")).groupBy("short").agg(
         F.count("*").alias("neighbours")
     )
-    # Numbers stand for ids from here on; they are stored, so that a repeated task finds the same ones.
+    # Numbers, which pack better than short ids, stand for pages in the lists; they are stored,
+    # so that a repeated task finds the same ones.
     nodes = stored_copy(
-        node_ids(edges).join(counts, "node", "left").select(
-            "node", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), F.monotonically_increasing_id().alias("number")
+        names.join(counts, "short", "left").select(
+            "short", "node", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), F.monotonically_increasing_id().alias("number")
         ),
         "numbered-nodes",
     )
     place = F.struct("neighbours", "number")
-    ends = pairs.join(nodes.select(F.col("node").alias("a"), place.alias("one")), "a").join(
-        nodes.select(F.col("node").alias("b"), place.alias("two")), "b"
+    ends = pairs.join(nodes.select(F.col("short").alias("a"), place.alias("one")), "a").join(
+        nodes.select(F.col("short").alias("b"), place.alias("two")), "b"
     )
     kept = ends.select(F.least("one", "two")["number"].alias("number"), F.greatest("one", "two")["number"].alias("other"))
     lists = stored_copy(kept.groupBy("number").agg(F.collect_list("other").alias("others")), "neighbour-lists")

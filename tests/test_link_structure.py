@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from rankloom.operators import clicks, components
+from rankloom.operators import clicks, components, neighbours
 from rankloom.operators.clicks import click_depth
 from rankloom.operators.neighbours import link_density
 
@@ -66,3 +66,10 @@ def test_islands_are_found_with_short_ids_and_named_by_their_smallest_id(spark,
     rows = {tuple(r) for r in components.graph_islands(frame(spark, links)).collect()}
     assert rows == {(n, "Z", 4) for n in "ébcZ"} | {(n, "x", 2) for n in "xy"} | {("alone", "alone", 1)}
     assert seen == [[("a", "bigint"), ("b", "bigint")]]
+
+
+def test_pairs_of_neighbours_are_stored_with_short_ids(spark, monkeypatch):
+    stored, store = {}, neighbours.stored_copy
+    monkeypatch.setattr(neighbours, "stored_copy", lambda df, label: stored.update({label: df.dtypes}) or store(df, label))
+    assert link_density(frame(spark, [("a", "b"), ("b", "c"), ("c", "a")])).count() == 3
+    assert stored["neighbours"] == [("a", "bigint"), ("b", "bigint")]
