@@ -153,13 +153,12 @@ def test_link_partitions_grow_with_the_links(spark, monkeypatch):
 
 
 def shuffles(df):
-    """Number of exchanges in a plan, without those that filled cached tables."""
-    found, cached = 0, None
-    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
-        depth = len(line) - len(line.lstrip(" :+-*()0123456789"))
-        if cached is None or depth <= cached:
-            cached = depth if "InMemoryRelation" in line else None
-            found += "Exchange" in line
+    """Number of exchanges in a plan; cached tables are its leaves."""
+    found, left = 0, [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while left:
+        step = left.pop()
+        found += "Exchange" in step.nodeName()
+        left += [step.children().apply(i) for i in range(step.children().size())]
     return found
 
 
@@ -172,7 +171,7 @@ def test_kept_ranks_meet_links_and_earlier_ranks_without_a_shuffle(spark):
         (_, _, before), (_, _, now) = graph.iterate(2)
         assert graph.placed(before).count() == graph.placed(now).count() > 0
         assert shuffles(graph.placed(before).join(graph.placed(now), "node", "full")) == 0
-        assert shuffles(graph.next_step(now)) == 2  # shares by target, and once what roots send
+        assert shuffles(graph.next_step(now)) == 1  # only the shares, by target
     finally:
         graph.release()
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
